@@ -163,14 +163,15 @@ def logits_usable(logits) -> Column:
 
 
 def fake_probability(logits, index: int = 1) -> Column:
-    """Softmax probability of class ``index`` of two logits, computed in double with
-    the maximum subtracted first, then cast to float. Null for unusable logits."""
+    """Softmax probability of class ``index`` of two logits, in double, cast to
+    float; null for unusable logits. For two classes the softmax is
+    1 / (1 + exp(other - own)): a huge difference gives exp = Infinity and a
+    probability of exactly 0, so nothing overflows into NaN."""
     lg = _col(logits)
     a = F.get(lg, 0).cast("double")
     b = F.get(lg, 1).cast("double")
-    m = F.greatest(a, b)
-    ea, eb = F.exp(a - m), F.exp(b - m)
-    p = (eb if index == 1 else ea) / (ea + eb)
+    diff = (a - b) if index == 1 else (b - a)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(diff))
     return F.when(logits_usable(lg), p.cast("float"))
 
 

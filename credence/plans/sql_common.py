@@ -7,9 +7,17 @@ URL_DOMAIN_SQL = (f"CASE WHEN url IS NOT NULL AND regexp_matches(url, {URL_RE})
                   f"AND {HOST_SQL} <> '' THEN {HOST_SQL} END")
 DOMAIN_SQL = f"CASE WHEN coalesce(is_self, false) THEN NULL ELSE {URL_DOMAIN_SQL} END"
 
+
+
+def is_nan_sql(col: str) -> str:
+    """NaN test by text: DuckDB folds isnan() to false from Parquet column
+    statistics, which leave NaN out."""
+    return f"(CAST({col} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 # Scored rows: a probability that is a number of at least 0.
-SCORED_SQL = "(prob_fake IS NOT NULL AND NOT isnan(prob_fake) AND prob_fake >= 0)"
-PENDING_SQL = "(prob_fake IS NULL OR isnan(prob_fake) OR prob_fake = -1.0)"
+SCORED_SQL = f"(prob_fake IS NOT NULL AND NOT {is_nan_sql('prob_fake')} AND prob_fake >= 0)"
+PENDING_SQL = f"(prob_fake IS NULL OR {is_nan_sql('prob_fake')} OR prob_fake = -1.0)"
 
 # Story key of a title.
 STORY_KEY_SQL = ("nullif(trim(regexp_replace(lower(title), '[^\\p{L}\\p{N}]+', ' ', 'g')), '')")
