@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -77,3 +78,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def local_master_from_env(default_cpus: int = 8) -> str:
     """``local[N]`` from ``BENCH_CPUS`` or a default, for command-line runs."""
     return f"local[{os.environ.get('BENCH_CPUS', default_cpus)}]"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor,
+    the way ``--py-files`` does: a zip of it is added with ``addPyFile`` once
+    per application. Jobs whose Python functions run on executors call this."""
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="credence-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "credence"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="credence")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
