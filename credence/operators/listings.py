@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import NONE_AUTHOR, canonical_community, domain_of, epoch_is_valid, utc_date
-from credence.operators.common import attach_totals, broadcast_if_small, ratio
+from credence.operators.common import attach_totals, ratio
 
 LISTING_COLUMNS = ["id", "title", "author", "subreddit", "score", "url", "created_utc",
                    "selftext", "is_self", "fetched_at"]
@@ -30,8 +30,9 @@ def enabled_communities(communities: DataFrame, only: list[str] | None = None) -
 def enabled_listings(listings: DataFrame, communities: DataFrame,
                      only: list[str] | None = None, keep_limit: bool = False) -> DataFrame:
     """Listing rows of enabled communities, carrying the canonical community name.
-    The configuration side is broadcast after a count proves it small."""
-    cfg = broadcast_if_small(enabled_communities(communities, only))
+    The configuration side is a few rows; the planner broadcasts it from its
+    size estimate, and AQE re-checks the size at run time."""
+    cfg = enabled_communities(communities, only)
     rows = listings.withColumn("_community", canonical_community("subreddit"))
     joined = rows.join(cfg, "_community")
     cols = [F.col("_community").alias("subreddit") if c == "subreddit" else F.col(c)
@@ -172,9 +173,8 @@ def community_author_overlap(enabled: DataFrame, communities: DataFrame) -> Data
     sizes = pairs_of.groupBy("subreddit").agg(F.count(F.lit(1)).alias("n"))
     names = enabled_communities(communities).select(F.col("_community").alias("subreddit")).distinct()
     sized = names.join(sizes, "subreddit", "left").select("subreddit", F.coalesce("n", F.lit(0)).alias("n"))
-    # Community pairs come from the configuration, a table whose size is checked.
-    a = broadcast_if_small(sized.select(F.col("subreddit").alias("community_a"), F.col("n").alias("n_a"),
-                                        F.lit(1).alias("_one")))
+    # Community pairs come from the configuration: a few rows on each side.
+    a = sized.select(F.col("subreddit").alias("community_a"), F.col("n").alias("n_a"), F.lit(1).alias("_one"))
     b = sized.select(F.col("subreddit").alias("community_b"), F.col("n").alias("n_b"), F.lit(1).alias("_one"))
     grid = (b.join(a, "_one").where(F.col("community_a") < F.col("community_b"))
             .where((F.col("n_a") + F.col("n_b")) > 0).drop("_one"))

@@ -16,13 +16,30 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Configuration tables stay as they are: a few rows need no spreading.
+CONFIG_TABLES = {"communities"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A declared-schema batch scan of one table."""
+    """A declared-schema batch scan of one table, spread over the task slots
+    when it arrives as fewer splits than there are slots."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return df if name in CONFIG_TABLES else spread_small_input(df)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """A table stored as one large file (one row group) scans as a single task.
+    Spread it round-robin over the slots so per-row work runs in parallel; an
+    input already split into at least as many tasks as slots, as any large
+    table is, is left as it is. Filters and column pruning still reach the scan."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
