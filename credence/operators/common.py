@@ -5,26 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sides broadcast only when a count proves them at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave the
-    join strategy to the planner (a shuffle join, or AQE's runtime choice)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def with_constant_key(df: DataFrame, name: str = "_one") -> DataFrame:
-    return df.withColumn(name, F.lit(1))
-
-
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row through a broadcast equi-join on
-    a constant key; the one-row side has a proven size."""
-    joined = with_constant_key(df).join(F.broadcast(with_constant_key(totals)), "_one")
-    return joined.drop("_one")
+def scalar(one_value: DataFrame) -> Column:
+    """The single value of a one-row, one-column aggregate as a column: a
+    scalar subquery, computed once and used as a constant, with no join."""
+    return one_value.scalar()
 
 
 def ratio(num, den) -> Column:

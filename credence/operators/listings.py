@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import NONE_AUTHOR, canonical_community, domain_of, epoch_is_valid, utc_date
-from credence.operators.common import attach_totals, ratio
+from credence.operators.common import ratio, scalar
 
 LISTING_COLUMNS = ["id", "title", "author", "subreddit", "score", "url", "created_utc",
                    "selftext", "is_self", "fetched_at"]
@@ -173,11 +173,16 @@ def community_author_overlap(enabled: DataFrame, communities: DataFrame) -> Data
     sizes = pairs_of.groupBy("subreddit").agg(F.count(F.lit(1)).alias("n"))
     names = enabled_communities(communities).select(F.col("_community").alias("subreddit")).distinct()
     sized = names.join(sizes, "subreddit", "left").select("subreddit", F.coalesce("n", F.lit(0)).alias("n"))
-    # Community pairs come from the configuration: a few rows on each side.
-    a = sized.select(F.col("subreddit").alias("community_a"), F.col("n").alias("n_a"), F.lit(1).alias("_one"))
-    b = sized.select(F.col("subreddit").alias("community_b"), F.col("n").alias("n_b"), F.lit(1).alias("_one"))
-    grid = (b.join(a, "_one").where(F.col("community_a") < F.col("community_b"))
-            .where((F.col("n_a") + F.col("n_b")) > 0).drop("_one"))
+    # Community pairs (a < b) come from the configuration's name list, a few
+    # rows gathered into one array and expanded; no cross join.
+    listed = names.agg(F.array_sort(F.collect_set("subreddit")).alias("names"))
+    pairs = listed.select(F.explode(F.flatten(F.transform(
+        "names", lambda a: F.transform(F.filter("names", lambda b: a < b),
+                                       lambda b: F.struct(a.alias("community_a"), b.alias("community_b")))))
+    ).alias("p")).select("p.community_a", "p.community_b")
+    grid = (pairs.join(sized.select(F.col("subreddit").alias("community_a"), F.col("n").alias("n_a")), "community_a")
+            .join(sized.select(F.col("subreddit").alias("community_b"), F.col("n").alias("n_b")), "community_b")
+            .where((F.col("n_a") + F.col("n_b")) > 0))
     # Shared authors: each author pairs only the few communities it posts in.
     x = pairs_of.select(F.col("subreddit").alias("community_a"), "author")
     y = pairs_of.select(F.col("subreddit").alias("community_b"), "author")
@@ -203,7 +208,6 @@ def approx_heavy_domains(listings: DataFrame, support: float = 0.01) -> DataFram
     partial aggregation per domain, exact, so the bound holds with zero error."""
     rows = listings.select(domain_of("url", "is_self").alias("domain")).where(F.col("domain").isNotNull())
     counts = rows.groupBy("domain").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("_n"))
-    out = attach_totals(counts, total)
-    return (out.where(F.col("approx_rows") >= F.lit(support) * F.col("_n"))
-            .select("domain", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")))
+    total = scalar(counts.agg(F.sum("approx_rows")))
+    return (counts.where(F.col("approx_rows") >= F.lit(support) * total)
+            .select("domain", "approx_rows", (F.col("approx_rows") / total).alias("share")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from credence.functions.columns import (
     domain_of, is_real_author, is_scored, story_key, utc_date, utc_period_start,
 )
-from credence.operators.common import attach_totals, rank_top, ratio
+from credence.operators.common import rank_top, ratio, scalar
 from credence.operators.windows import prefix_sum_by_time, prev_next_in_time
 
 
@@ -104,11 +104,11 @@ def source_credibility(posts: DataFrame, k: float = 10.0) -> DataFrame:
                   .groupBy("domain")
                   .agg(F.count(F.lit(1)).alias("n_posts"),
                        F.count_if(F.col("prediction") == "True").alias("n_true")))
-    # The overall share is re-aggregated from the per-domain counts: one row.
-    overall = per_domain.agg(ratio(F.sum("n_true"), F.sum("n_posts")).alias("_g"))
-    out = attach_totals(per_domain, overall)
-    cred = (F.col("n_true") + F.lit(float(k)) * F.col("_g")) / (F.col("n_posts") + F.lit(float(k)))
-    return out.select("domain", "n_posts", "n_true", cred.cast("double").alias("credibility"))
+    # The overall share is re-aggregated from the per-domain counts as a
+    # scalar subquery.
+    g = scalar(per_domain.agg(ratio(F.sum("n_true"), F.sum("n_posts"))))
+    cred = (F.col("n_true") + F.lit(float(k)) * g) / (F.col("n_posts") + F.lit(float(k)))
+    return per_domain.select("domain", "n_posts", "n_true", cred.cast("double").alias("credibility"))
 
 
 def top_unreliable_domains(posts: DataFrame, min_posts: int = 20, n: int = 20,
