@@ -84,13 +84,15 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of every executor,
-    the way ``--py-files`` does: a zip of it is added with ``addPyFile`` once
-    per application. Jobs whose Python functions run on executors call this."""
+    """Make this package importable by the Python workers of a local session:
+    a zip of it is added with ``addPyFile`` once per application. On a cluster
+    the package is deployed with the job (``--py-files`` or an installed
+    wheel), so nothing is written. Jobs whose Python functions run on
+    executors call this."""
     import shutil
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="credence-pkg-")
