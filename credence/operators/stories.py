@@ -61,14 +61,6 @@ def story_first_reporters(posts: DataFrame) -> DataFrame:
 BANDS, ROWS = 20, 5
 
 
-def _seeded_hash(seed: int):
-    """Hash function number ``seed`` of the MinHash family (a one-argument
-    lambda, as ``transform`` passes the index to two-argument ones)."""
-    def h(word):
-        return F.xxhash64(word, F.lit(seed))
-    return h
-
-
 def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
                           bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs of distinct story keys whose word sets have Jaccard >= threshold.
@@ -80,12 +72,16 @@ def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: i
     keys = story_posts(posts).select("story_key").distinct()
     keys = keys.withColumn("words", F.array_distinct(F.split("story_key", " ")))
     keys = keys.where(F.size("words") >= min_words)
-    mins = [F.array_min(F.transform("words", _seeded_hash(i))) for i in range(bands * rows)]
-    sigs = F.array(*[F.struct(F.lit(b).alias("band"),
-                              F.xxhash64(*mins[b * rows:(b + 1) * rows]).alias("sig"))
-                     for b in range(bands)])
-    buckets = keys.select("story_key", "words", F.explode(sigs).alias("_s")).select(
-        "story_key", "words", F.col("_s.band").alias("band"), F.col("_s.sig").alias("sig"))
+    # MinHash values: each distinct word hashed by bands * rows seeded hash
+    # functions (generated code, no per-element lambdas), then the minimum per
+    # key and function, aggregated map-side before the shuffle.
+    n_hash = bands * rows
+    words = keys.select("story_key", F.explode("words").alias("w"))
+    hashed = words.select("story_key", *[F.xxhash64("w", F.lit(i)).alias(f"h{i}") for i in range(n_hash)])
+    mins = hashed.groupBy("story_key").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hash)])
+    sigs = F.array(*[F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)])
+    banded = mins.select("story_key", F.posexplode(sigs).alias("band", "sig"))
+    buckets = banded.join(keys, "story_key")
     a = buckets.select(F.col("story_key").alias("key_a"), F.col("words").alias("wa"), "band", "sig")
     b = buckets.select(F.col("story_key").alias("key_b"), F.col("words").alias("wb"), "band", "sig")
     size_ok = ((F.size("wa") >= F.lit(threshold) * F.size("wb"))
