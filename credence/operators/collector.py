@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from credence.session import work_dir
 from credence.sources.feed import publish_posts
 
 
@@ -25,14 +26,14 @@ def _read_emitted(spark: SparkSession, state_path: str, schema) -> DataFrame:
 def emit_new_posts(spark: SparkSession, candidates: DataFrame, state_path: str,
                    messages_path: str, fmt: str = "text", options: dict | None = None) -> DataFrame:
     """Emit candidates whose id was never emitted; return the emitted rows
-    (earlier or now) of every candidate id, so a rerun returns the same rows."""
+    (earlier or now) of every candidate id, so a rerun returns the same rows.
+    The candidates are checkpointed once (in the shared checkpoint folder) so
+    the selection is computed a single time for all three uses."""
+    work_dir(spark)
+    candidates = candidates.checkpoint()
     emitted = _read_emitted(spark, state_path, candidates.schema)
-    fresh = candidates.join(emitted.select("id"), "id", "left_anti").cache()
-    try:
-        if fresh.take(1):
-            publish_posts(fresh, messages_path, fmt, options)
-            fresh.write.mode("append").parquet(state_path)
-    finally:
-        fresh.unpersist()
+    fresh = candidates.join(emitted.select("id"), "id", "left_anti")
+    publish_posts(fresh, messages_path, fmt, options)
+    fresh.write.mode("append").parquet(state_path)
     recorded = _read_emitted(spark, state_path, candidates.schema)
     return recorded.join(candidates.select("id"), "id", "left_semi")
