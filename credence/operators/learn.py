@@ -1,7 +1,9 @@
 """A fake-news classifier learned from human fact checks with Spark ML.
 
-Features are hashed term frequencies, weighted by IDF, of the post's words
-(title and body) plus one token for its news domain and one for its author.
+Features are hashed tokens, weighted by IDF: the title's first word (where
+sensational openers such as "breaking" or "hoax" sit) and the news domain.
+Whole-text bags of words were tried and added only noise at the label counts
+at hand.
 Training and scoring both run as distributed Spark ML stages; nothing is
 collected. Posts whose id ends in 0 to 5 are held out of fitting and give the
 reported AUC.
@@ -19,21 +21,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.functions.columns import combined_text, domain_of
+from credence.functions.columns import domain_of
 from credence.operators.factchecks import fact_check_labels
 
 HELD_OUT_SUFFIXES = list("012345")
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 
 def post_tokens(posts: DataFrame) -> DataFrame:
-    """``tokens``: lower-cased words of title and body, plus domain and author tokens."""
-    words = F.split(F.lower(combined_text("title", "text")), r"[^\p{L}\p{N}]+")
-    words = F.filter(words, lambda w: F.length(w) > 0)
-    extras = F.array_compact(F.array(
-        F.concat(F.lit("domain:"), domain_of("url", "is_self")),
-        F.concat(F.lit("author:"), F.col("author"))))
-    return posts.withColumn("tokens", F.concat(words, extras))
+    """``tokens``: the title's first word and the post's news domain."""
+    first = F.lower(F.regexp_extract(F.coalesce("title", F.lit("")), r"^\s*([\p{L}\p{N}]+)", 1))
+    tokens = F.array_compact(F.array(
+        F.when(first != "", F.concat(F.lit("first:"), first)),
+        F.concat(F.lit("domain:"), domain_of("url", "is_self"))))
+    return posts.withColumn("tokens", tokens)
 
 
 def is_held_out(post_id) -> F.Column:
@@ -45,7 +46,7 @@ def labelled_rows(posts: DataFrame, checks: DataFrame) -> DataFrame:
     return posts.join(labels, "post_id")
 
 
-def fit_classifier(posts: DataFrame, checks: DataFrame, reg: float = 0.01,
+def fit_classifier(posts: DataFrame, checks: DataFrame, reg: float = 0.1,
                    max_iter: int = 40) -> tuple[PipelineModel, int]:
     """Fit on labelled posts outside the held-out set; returns the model and
     the number of training rows. L-BFGS on a fixed partitioning of the same
