@@ -87,15 +87,16 @@ def classify_pending_posts(spark, base_dir, model=None, as_of=None, location=Non
     return scores
 
 
-def reference_scoring_pass(spark, base_dir, day=None, scan_limit: int = 150, limit: int = 50,
-                           as_of=None, model=None, location=None):
-    """One capped pass as the original scorer runs it: a day's first 150 rows in
-    key order, at most 50 pending ones scored. The day defaults to the newest
-    day in the table, the scorer's "today"."""
+def capped_scoring_pass(spark, base_dir, day=None, scan_limit: int = 150, limit: int = 50,
+                        as_of=None, model=None, location=None):
+    """One capped scoring pass: a day's first 150 rows in key order, of which at
+    most 50 pending ones are scored. Because the scan cap comes before the
+    pending filter, later posts of a busy day are never reached. The day
+    defaults to the newest day in the table (the scorer's "today")."""
     posts = tables.post_table(spark, base_dir)
     if day is None:
         day = posts.agg(F.max("post_date")).first()[0]
-    location = location or run_location(spark, "reference_scoring_pass")
+    location = location or run_location(spark, "capped_scoring_pass")
     store.load_snapshot(spark, posts.where(F.col("post_date") == F.lit(day)), location)
     scores, _ = classify_pending(spark, location, model or ops.StandInFactory(),
                                  as_of if as_of is not None else _now(), day=day,

@@ -68,7 +68,7 @@ STORED_POST = T.StructType([
     T.StructField("is_self", T.BooleanType()),
 ])
 STORED_COLUMNS = [f.name for f in STORED_POST.fields]
-# The nine columns the original post table holds, without the kept metadata.
+# The nine core columns of a stored post, without the kept metadata.
 CORE_COLUMNS = STORED_COLUMNS[:9]
 SCORE_COLUMNS = ["prob_fake", "prediction", "last_checked"]
 
