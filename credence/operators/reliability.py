@@ -219,3 +219,27 @@ def post_trust_scores(posts: DataFrame, weights=(1.0, 1.0, 1.0), k: float = 10.0
     n = sum((s.isNotNull().cast("int") for s, _ in signals), F.lit(0))
     return rows.select("post_date", "post_time", "post_id", n.cast("int").alias("n_signals"),
                        F.when(den > 0, num / den).alias("trust_score"))
+
+
+def domain_weekly_reliability(posts: DataFrame) -> DataFrame:
+    """Reliability of each news domain per UTC week (from Monday), to see a
+    source drift over time."""
+    rows = with_domain(posts).where(F.col("domain").isNotNull())
+    rows = rows.withColumn("week_start", utc_period_start("post_time", "week"))
+    return reliability_by(rows, ["domain", "week_start"]).select(
+        "domain", "week_start", "n_posts", "n_fake", "fake_rate", "reliability")
+
+
+def author_domain_concentration(posts: DataFrame) -> DataFrame:
+    """Per author, how concentrated their links are: rows with a domain, distinct
+    domains, the most-linked domain (ties: smallest) and its share. Accounts
+    that push one source are the amplifiers the credibility scores lean on."""
+    rows = with_domain(stored_posts(posts)).where(is_real_author("author") & F.col("domain").isNotNull())
+    per = rows.groupBy("author", "domain").agg(F.count(F.lit(1)).alias("c"))
+    totals = per.groupBy("author").agg(
+        F.sum("c").cast("long").alias("n_posts"), F.count(F.lit(1)).alias("n_domains"),
+        F.max("c").alias("_top"))
+    best = (per.join(totals.select("author", "_top"), "author").where(F.col("c") == F.col("_top"))
+            .groupBy("author").agg(F.min("domain").alias("top_domain")))
+    return totals.join(best, "author").select(
+        "author", "n_posts", "n_domains", "top_domain", (F.col("_top") / F.col("n_posts")).alias("top_share"))

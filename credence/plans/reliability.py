@@ -195,3 +195,33 @@ SELECT post_date, post_time, post_id,
          / nullif((s_model IS NOT NULL)::INT + (s_source IS NOT NULL)::INT + (s_cross IS NOT NULL)::INT, 0) AS trust_score
 FROM j
 """
+
+
+def domain_weekly_reliability(spark, base_dir):
+    """Each news domain's reliability per UTC week, to see sources drift."""
+    return rel.domain_weekly_reliability(tables.post_table(spark, base_dir))
+
+
+DOMAIN_WEEKLY_RELIABILITY_SQL = f"""
+SELECT domain, timezone('UTC', date_trunc('week', timezone('UTC', post_time))) AS week_start, {RELIABILITY_AGGS}
+FROM (SELECT *, {DOMAIN_SQL} AS domain FROM post_table)
+WHERE subreddit IS NOT NULL AND {SCORED_SQL} AND domain IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def author_domain_concentration(spark, base_dir):
+    """How concentrated each author's links are on one news domain."""
+    return rel.author_domain_concentration(tables.post_table(spark, base_dir))
+
+
+AUTHOR_DOMAIN_CONCENTRATION_SQL = f"""
+WITH per AS (SELECT author, domain, count(*) AS c
+             FROM (SELECT *, {DOMAIN_SQL} AS domain FROM post_table)
+             WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> 'None' AND domain IS NOT NULL
+             GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY c DESC, domain ASC) AS rn,
+             sum(c) OVER (PARTITION BY author) AS n, count(*) OVER (PARTITION BY author) AS nd FROM per)
+SELECT author, CAST(n AS BIGINT) AS n_posts, nd AS n_domains, domain AS top_domain, c::DOUBLE / n AS top_share
+FROM r WHERE rn = 1
+"""

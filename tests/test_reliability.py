@@ -24,6 +24,8 @@ CASES = [
     (plans.cross_verify_posts, plans.CROSS_VERIFY_POSTS_SQL),
     (plans.corroboration_by_community, plans.CORROBORATION_BY_COMMUNITY_SQL),
     (plans.post_trust_scores, plans.POST_TRUST_SCORES_SQL),
+    (plans.domain_weekly_reliability, plans.DOMAIN_WEEKLY_RELIABILITY_SQL),
+    (plans.author_domain_concentration, plans.AUTHOR_DOMAIN_CONCENTRATION_SQL),
 ]
 
 
