@@ -145,9 +145,9 @@ def apply_score_updates(spark, base_dir, location=None):
     partitioned by post_date; returns the table as it then reads."""
     location = location or run_location(spark, "apply_score_updates")
     store.load_snapshot(spark, tables.post_table(spark, base_dir), location)
-    current = store.read_posts(spark, location)
-    merged = table_ops.apply_score_updates(current, tables.score_updates(spark, base_dir))
-    store.write_rows(merged, location)
+    changes = table_ops.score_changes(store.read_posts(spark, location),
+                                      tables.score_updates(spark, base_dir))
+    store.apply_scores(spark, changes.checkpoint(), location)
     return store.read_posts(spark, location)
 
 
