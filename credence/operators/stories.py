@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from credence.operators.common import rank_top
 from credence.operators.reliability import stored_posts, with_domain
 from credence.functions.columns import story_key
+from credence.session import work_dir
 
 
 def story_posts(posts: DataFrame) -> DataFrame:
@@ -94,13 +95,17 @@ def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: i
     return scored.where(F.col("jaccard") >= threshold)
 
 
-def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Connected clusters of stored rows linked by a shared story key or an
-    identical non-self link. Rows become edges between their story-key node
-    and their link node; labels (smallest post_id) spread along edges until no
-    label changes, with lineage cut by checkpoints in the shared folder."""
-    from credence.session import work_dir
-
+    identical non-self link.
+
+    Rows become edges between their story-key node and their link node. Each
+    node points at a parent node id; every round hooks a node to the smallest
+    parent among its neighbours, then shortcuts it to its parent's parent, so
+    chains collapse in a logarithmic number of rounds instead of one hop per
+    round. Rounds repeat until no parent changes; lineage is cut by
+    checkpoints in the shared checkpoint folder. A cluster is then named by
+    the smallest post_id among its rows."""
     work_dir(spark)
     rows = stored_posts(posts).select(
         "post_date", "post_time", "post_id",
@@ -108,34 +113,38 @@ def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: in
         F.when(F.col("url").isNotNull() & (F.col("url") != "")
                & ~F.coalesce(F.col("is_self"), F.lit(False)), F.concat(F.lit("u:"), F.col("url")))
         .alias("ku"))
-    node_rows = (rows.select(F.col("ks").alias("node"), "post_id")
-                 .unionByName(rows.select(F.col("ku").alias("node"), "post_id"))
-                 .where(F.col("node").isNotNull()))
-    labels = node_rows.groupBy("node").agg(F.min("post_id").alias("label")).checkpoint()
     edges = rows.where(F.col("ks").isNotNull() & F.col("ku").isNotNull()).select("ks", "ku").distinct()
     both = (edges.select(F.col("ks").alias("src"), F.col("ku").alias("dst"))
             .unionByName(edges.select(F.col("ku").alias("src"), F.col("ks").alias("dst")))).checkpoint()
-    step = 0
-    previous = None
+    nodes = (rows.select(F.col("ks").alias("node")).unionByName(rows.select(F.col("ku").alias("node")))
+             .where(F.col("node").isNotNull()).distinct())
+    parent = nodes.select("node", F.col("node").alias("p")).checkpoint()
+    step, previous = 0, None
     while True:
         step += 1
-        incoming = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_in")))
-        updated = (labels.join(incoming, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_in", "label")).alias("label"),
-                           (F.col("_in") < F.col("label")).alias("_changed")))
+        hooked_to = (both.join(parent.select(F.col("node").alias("dst"), F.col("p").alias("_pd")), "dst")
+                     .groupBy(F.col("src").alias("node")).agg(F.min("_pd").alias("_m")))
+        hooked = (parent.join(hooked_to, "node", "left")
+                  .select("node", F.least("p", F.coalesce("_m", "p")).alias("p")))
+        grand = hooked.select(F.col("node").alias("p"), F.col("p").alias("_gp"))
+        updated = (hooked.join(grand, "p", "left")
+                   .select("node", F.least("p", F.coalesce("_gp", "p")).alias("p")))
         updated = updated.checkpoint() if step % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        changed = (updated.join(parent.select("node", F.col("p").alias("_old")), "node")
+                   .where(F.col("p") != F.col("_old")).limit(1).count())
         if previous is not None:
             previous.unpersist()
-        previous = updated
-        labels = updated.drop("_changed")
+        previous, parent = updated, updated
         if changed == 0:
             break
-    labels = labels.checkpoint()
-    comp = (rows.join(labels.select(F.col("node").alias("ks"), F.col("label").alias("ls")), "ks", "left")
-            .join(labels.select(F.col("node").alias("ku"), F.col("label").alias("lu")), "ku", "left"))
-    comp = comp.withColumn("component", F.coalesce("ls", "lu", "post_id"))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select("post_date", "post_time", "post_id", "component",
-                                                "component_size")
+    parent = parent.checkpoint()
+    labelled = (rows.join(parent.select(F.col("node").alias("ks"), F.col("p").alias("_ps")), "ks", "left")
+                .join(parent.select(F.col("node").alias("ku"), F.col("p").alias("_pu")), "ku", "left"))
+    # Rows without links form their own cluster, named by a key of their own.
+    labelled = labelled.withColumn("_cluster", F.coalesce("_ps", "_pu", F.concat(
+        F.lit("r:"), F.col("post_id"), F.lit("|"), F.col("post_time").cast("string"), F.lit("|"),
+        F.col("post_date").cast("string"))))
+    named = labelled.groupBy("_cluster").agg(F.min("post_id").alias("component"),
+                                              F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(named, "_cluster").select("post_date", "post_time", "post_id", "component",
+                                                   "component_size")

@@ -100,3 +100,21 @@ def test_trust_propagation_against_pandas(spark, sf001):
     exp = pd.DataFrame([("domain", k, v) for k, v in d.items()] + [("author", k, v) for k, v in a.items()],
                        columns=["kind", "entity", "score"])
     assert_same(splans.trust_propagation(spark, sf001), exp, float_tol=1e-9)
+
+
+def test_story_components_collapse_a_long_chain(spark):
+    import datetime as dt
+
+    from credence.operators.stories import story_components
+    from credence.schemas import STORED_POST
+    t = dt.datetime(2026, 3, 1)
+    rows = []
+    # Row i carries story i // 2 and link (i + 1) // 2, so all 40 rows chain up.
+    for i in range(40):
+        rows.append((f"p{i:03d}", f"story {i // 2}", "news", "", t.date(), t + dt.timedelta(seconds=i),
+                     None, None, None, "a", f"https://x.example/{(i + 1) // 2}", 1, False))
+    rows.append(("z", "alone here", "news", "", t.date(), t, None, None, None, "a", None, 1, False))
+    got = {r.post_id: (r.component, r.component_size)
+           for r in story_components(spark, spark.createDataFrame(rows, STORED_POST)).collect()}
+    assert all(got[f"p{i:03d}"] == ("p000", 40) for i in range(40))
+    assert got["z"] == ("z", 1)
