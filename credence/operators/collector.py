@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from credence.operators.listings import new_posts
 from credence.session import work_dir
 from credence.sources.feed import publish_posts
 
@@ -32,7 +33,7 @@ def emit_new_posts(spark: SparkSession, candidates: DataFrame, state_path: str,
     work_dir(spark)
     candidates = candidates.checkpoint()
     emitted = _read_emitted(spark, state_path, candidates.schema)
-    fresh = candidates.join(emitted.select("id"), "id", "left_anti")
+    fresh = new_posts(candidates, emitted)
     publish_posts(fresh, messages_path, fmt, options)
     fresh.write.mode("append").parquet(state_path)
     recorded = _read_emitted(spark, state_path, candidates.schema)

@@ -100,6 +100,11 @@ def collect_new_posts(enabled: DataFrame) -> DataFrame:
         F.col("_w.fetched_at").alias("fetched_at"))
 
 
+def new_posts(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Candidates whose id is not among the ids already emitted (anti join)."""
+    return candidates.join(seen.select("id"), "id", "left_anti")
+
+
 def vote_trajectories(listings: DataFrame) -> DataFrame:
     """Per id the polls that saw it and its votes at the first and last of them."""
     first = F.min(F.struct("fetched_at", F.col("score").isNull().alias("_null"),
