@@ -105,7 +105,8 @@ def capped_scoring_pass(spark, base_dir, day=None, scan_limit: int = 150, limit:
 
 
 def _now():
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    """The pass's check time: now, to the second, as an aware UTC instant."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def probabilities_from_logits(spark, base_dir):
