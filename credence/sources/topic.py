@@ -18,8 +18,10 @@ def read_post_stream(spark: SparkSession, fmt: str = "kafka", options: dict | No
     ``options`` (and the Kafka connector on the classpath); ``minPartitions``
     spreads a topic with few partitions over more tasks. ``fmt='parquet'``
     follows a folder of landed topic records; ``fmt='text'`` a folder of
-    newline-delimited JSON messages, numbered by arrival. Every form yields
-    the record columns offset, partition, timestamp, topic, key and value."""
+    newline-delimited JSON messages, whose offset is the micro-batch time in
+    microseconds (lines carry no position, so records of one micro-batch
+    share it). Every form yields the record columns offset, partition,
+    timestamp, topic, key and value."""
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
@@ -30,7 +32,7 @@ def read_post_stream(spark: SparkSession, fmt: str = "kafka", options: dict | No
     if fmt == "text":
         lines = spark.readStream.options(**opts).text(path)
         return lines.select(
-            F.monotonically_increasing_id().alias("offset"), F.lit(0).alias("partition"),
+            F.unix_micros(F.current_timestamp()).alias("offset"), F.lit(0).alias("partition"),
             F.current_timestamp().alias("timestamp"), F.lit(None).cast("string").alias("topic"),
             F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
     raise ValueError(f"unsupported topic format {fmt!r}")
