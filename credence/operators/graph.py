@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import is_real_author, is_scored
 from credence.operators.reliability import stored_posts, with_domain
+from credence.session import work_dir
 
 
 def author_domain_edges(posts: DataFrame) -> DataFrame:
@@ -23,6 +24,7 @@ def trust_propagation(posts: DataFrame, iterations: int = 20, checkpoint_every:
     """Start every author at 1; then ``iterations`` times: a domain's score is
     the author-weighted mean of 1 - prob_fake over its rows, and an author's
     score the mean of its rows' domain scores. Returns (kind, entity, score)."""
+    work_dir(posts.sparkSession)
     edges = author_domain_edges(posts).checkpoint()
     authors = edges.select("author").distinct().withColumn("a", F.lit(1.0))
     domains = None
