@@ -71,3 +71,27 @@ def test_newest_ten_with_tie_and_first_sighting(spark):
     sight = {r.id: (r.score, r.n_polls) for r in ops.first_sightings(enabled).collect()}
     assert sight["p09"] == (9, 2)
     assert "z1" not in sight
+
+
+def test_read_feed_as_a_stream_equals_batch(spark, sf001, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from credence.sources import tables
+    from credence.sources.feed import read_feed
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(sf001, "listings.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "poll-000.parquet"))
+    pq.write_table(table.slice(half), os.path.join(landing, "poll-001.parquet"))
+    comms = tables.communities(spark, sf001)
+    stream = read_feed(spark, landing, comms, streaming=True)
+    q = (stream.writeStream.format("memory").queryName("feed_stream_test")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM feed_stream_test")
+    batch = read_feed(spark, landing, comms)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert batch.count() > 0
