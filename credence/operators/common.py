@@ -24,11 +24,3 @@ def rank_top(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank")
     distributed top-k; only ``n`` rows reach the final numbering."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
-def top_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
-                  rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows of each group with a 1-based rank (grouped top-k;
-    Spark pushes a per-partition limit below the shuffle)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)

@@ -67,19 +67,6 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *[p.strip("/") for p in parts]])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def local_master_from_env(default_cpus: int = 8) -> str:
-    """``local[N]`` from ``BENCH_CPUS`` or a default, for command-line runs."""
-    return f"local[{os.environ.get('BENCH_CPUS', default_cpus)}]"
-
-
 _SHIPPED: set = set()
 
 
