@@ -119,15 +119,15 @@ def test_inference_runs_once_per_row(spark):
 
 
 def test_compaction_keeps_current_rows_only(spark, tmp_path):
-    loc = str(tmp_path / "posts")
+    loc, target = str(tmp_path / "posts"), str(tmp_path / "compacted")
     t1 = dt.datetime(2026, 3, 1, 10)
     t2 = dt.datetime(2026, 3, 2, 10)
     store.upsert_posts(spark, spark.createDataFrame([_row("a", t1, -1.0, None, "v1"),
                                                      _row("b", t2, -1.0, None)], STORED_POST), loc)
     store.upsert_posts(spark, spark.createDataFrame([_row("a", t1, -1.0, None, "v2")], STORED_POST), loc)
     before = sorted(store.read_posts(spark, loc).collect())
-    assert store.read_log(spark, loc).where("post_date = '2026-03-01'").count() == 2
-    store.compact_days(spark, loc, [t1.date()])
-    assert store.read_log(spark, loc).where("post_date = '2026-03-01'").count() == 1
-    assert store.read_log(spark, loc).where("post_date = '2026-03-02'").count() == 1
-    assert sorted(store.read_posts(spark, loc).collect()) == before
+    assert store.read_log(spark, loc).count() == 3
+    store.compact_to(spark, loc, target)
+    assert store.read_log(spark, target).count() == 2
+    assert sorted(store.read_posts(spark, target).collect()) == before
+    assert store.read_log(spark, loc).count() == 3
