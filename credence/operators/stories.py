@@ -87,12 +87,13 @@ def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: i
     b = buckets.select(F.col("story_key").alias("key_b"), F.col("words").alias("wb"), "band", "sig")
     size_ok = ((F.size("wa") >= F.lit(threshold) * F.size("wb"))
                & (F.size("wb") >= F.lit(threshold) * F.size("wa")))
-    cand = (a.join(b, ["band", "sig"]).where((F.col("key_a") < F.col("key_b")) & size_ok)
-            .select("key_a", "key_b", "wa", "wb").dropDuplicates(["key_a", "key_b"]))
+    # Verify each candidate exactly where it is found, then keep one row per
+    # pair: only the few true pairs reach the de-duplicating shuffle.
+    cand = a.join(b, ["band", "sig"]).where((F.col("key_a") < F.col("key_b")) & size_ok)
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size(F.array_union("wa", "wb"))
     scored = cand.select("key_a", "key_b", (inter.cast("double") / union.cast("double")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    return scored.where(F.col("jaccard") >= threshold).dropDuplicates(["key_a", "key_b"])
 
 
 def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
