@@ -243,3 +243,17 @@ def author_domain_concentration(posts: DataFrame) -> DataFrame:
             .groupBy("author").agg(F.min("domain").alias("top_domain")))
     return totals.join(best, "author").select(
         "author", "n_posts", "n_domains", "top_domain", (F.col("_top") / F.col("n_posts")).alias("top_share"))
+
+
+def community_source_mix(posts: DataFrame, n_low: int = 10, min_posts: int = 20) -> DataFrame:
+    """Per community and UTC week, the share of its linked posts that come from
+    the ``n_low`` least credible domains (those with at least ``min_posts``
+    scored posts), to watch communities drift toward bad sources. The list of
+    low domains is a top-k of fixed size, so it is broadcast."""
+    low = top_unreliable_domains(posts, min_posts, n_low).select("domain", F.lit(True).alias("_low"))
+    rows = with_domain(stored_posts(posts)).where(F.col("domain").isNotNull())
+    rows = rows.withColumn("week_start", utc_period_start("post_time", "week"))
+    joined = rows.join(F.broadcast(low), "domain", "left")
+    agg = joined.groupBy("subreddit", "week_start").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("_low").isNotNull()).alias("n_low"))
+    return agg.withColumn("low_share", ratio("n_low", "n_posts"))

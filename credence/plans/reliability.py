@@ -225,3 +225,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY c DESC, domain A
 SELECT author, CAST(n AS BIGINT) AS n_posts, nd AS n_domains, domain AS top_domain, c::DOUBLE / n AS top_share
 FROM r WHERE rn = 1
 """
+
+
+def community_source_mix(spark, base_dir):
+    """Per community and week, the share of linked posts from the ten least credible domains."""
+    return rel.community_source_mix(tables.post_table(spark, base_dir))
+
+
+COMMUNITY_SOURCE_MIX_SQL = f"""
+WITH low AS (SELECT domain FROM ({TOP_UNRELIABLE_DOMAINS_SQL.replace('LIMIT 20', 'LIMIT 10')})),
+r AS (SELECT subreddit, timezone('UTC', date_trunc('week', timezone('UTC', post_time))) AS week_start,
+             {DOMAIN_SQL} AS domain FROM post_table WHERE subreddit IS NOT NULL)
+SELECT subreddit, week_start, count(*) AS n_posts, count(low.domain) AS n_low,
+       count(low.domain)::DOUBLE / count(*) AS low_share
+FROM r LEFT JOIN low USING (domain) WHERE r.domain IS NOT NULL GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     (plans.post_trust_scores, plans.POST_TRUST_SCORES_SQL),
     (plans.domain_weekly_reliability, plans.DOMAIN_WEEKLY_RELIABILITY_SQL),
     (plans.author_domain_concentration, plans.AUTHOR_DOMAIN_CONCENTRATION_SQL),
+    (plans.community_source_mix, plans.COMMUNITY_SOURCE_MIX_SQL),
 ]
 
 
