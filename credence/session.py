@@ -47,19 +47,18 @@ def work_dir(spark: SparkSession) -> str:
     that setting gets a fresh private folder; a cluster without it is an error,
     because a machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        configured = current or None
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # Set after the context started: DataFrame.checkpoint() needs it too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     folder = tempfile.mkdtemp(prefix="credence-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
