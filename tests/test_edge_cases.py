@@ -131,3 +131,23 @@ def test_compaction_keeps_current_rows_only(spark, tmp_path):
     assert store.read_log(spark, target).count() == 2
     assert sorted(store.read_posts(spark, target).collect()) == before
     assert store.read_log(spark, loc).count() == 3
+
+
+def test_upserts_and_score_merges_are_idempotent(spark, sf001, tmp_path):
+    from credence.operators.table import score_changes
+    from credence.sources import tables
+    loc = str(tmp_path / "posts")
+    store.load_snapshot(spark, tables.post_table(spark, sf001), loc)
+    changes = score_changes(store.read_posts(spark, loc), tables.score_updates(spark, sf001)).cache()
+    store.apply_scores(spark, changes, loc)
+    once = store.read_posts(spark, loc).collect()
+    store.apply_scores(spark, changes, loc)
+    assert sorted(store.read_posts(spark, loc).collect()) == sorted(once)
+    again = score_changes(store.read_posts(spark, loc), tables.score_updates(spark, sf001))
+    assert again.count() == 0  # applying the same updates again changes nothing
+    rows = spark.createDataFrame([_row("new", dt.datetime(2026, 3, 9, 8), -1.0, None)], STORED_POST)
+    store.upsert_posts(spark, rows, loc)
+    twice = store.read_posts(spark, loc).collect()
+    store.upsert_posts(spark, rows, loc)
+    assert sorted(store.read_posts(spark, loc).collect()) == sorted(twice)
+    assert len(twice) == len(once) + 1
