@@ -17,6 +17,7 @@ from credence.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, write its result."""
     parser = argparse.ArgumentParser(prog="python -m credence", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<plans module>.<function>, e.g. reliability.source_credibility")
     parser.add_argument("--tables", required=True, help="folder holding the input tables")

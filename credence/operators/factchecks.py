@@ -48,6 +48,7 @@ def _confusion(called_fake, is_fake):
 
 
 def classifier_agreement(posts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per community: confusion counts of stored labels against fact-check labels, with precision, recall and accuracy."""
     pairs = labelled_pairs(posts, checks)
     agg = pairs.groupBy("subreddit").agg(*_confusion(F.col("prediction") == "Fake", F.col("is_fake")))
     return agg.select("subreddit", "tp", "fp", "tn", "fn",
@@ -81,6 +82,7 @@ def threshold_sweep(posts: DataFrame, checks: DataFrame, thresholds=None) -> Dat
 
 
 def calibration_bins(posts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Ten probability bins (1.0 in the last): labelled pairs, mean stated probability and the fact-checked fake share."""
     pairs = labelled_pairs(posts, checks)
     p = F.col("prob_fake").cast("double")
     b = F.least(F.floor(p * 10), F.lit(9)).cast("int")
@@ -105,6 +107,7 @@ def reviewer_disagreement(checks: DataFrame) -> DataFrame:
 
 
 def domain_fact_check_rates(checks: DataFrame) -> DataFrame:
+    """Per link domain: decided checks, fake verdicts and their share."""
     d = decided_checks(checks).withColumn("domain", domain_of("url")).where(F.col("domain").isNotNull())
     agg = d.groupBy("domain").agg(F.count(F.lit(1)).alias("n_checks"),
                                   F.count_if(F.col("kind") == "fake").alias("n_fake"))
@@ -112,6 +115,7 @@ def domain_fact_check_rates(checks: DataFrame) -> DataFrame:
 
 
 def credibility_vs_fact_checks(posts: DataFrame, checks: DataFrame, k: float = 10.0) -> DataFrame:
+    """Model-based credibility beside the fact-checked fake share, per domain present in both, and their gap."""
     cred = source_credibility(posts, k).select("domain", "n_posts", "credibility")
     rates = domain_fact_check_rates(checks).select("domain", "n_checks", "fake_share")
     j = cred.join(rates, "domain")

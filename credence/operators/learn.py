@@ -38,10 +38,12 @@ def post_tokens(posts: DataFrame) -> DataFrame:
 
 
 def is_held_out(post_id) -> F.Column:
+    """Posts kept out of fitting: ids ending in 0 to 5."""
     return F.substring(post_id, -1, 1).isin(HELD_OUT_SUFFIXES)
 
 
 def labelled_rows(posts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Stored rows joined to their fact-check label (1.0 fake, 0.0 true)."""
     labels = fact_check_labels(checks).select("post_id", F.col("is_fake").cast("double").alias("label"))
     return posts.join(labels, "post_id")
 
@@ -76,6 +78,7 @@ def score_with(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def held_out_auc(model: PipelineModel, posts: DataFrame, checks: DataFrame) -> float | None:
+    """Area under the ROC curve of the model's probability on held-out labelled rows."""
     rows = labelled_rows(posts, checks).where(is_held_out("post_id"))
     scored = score_with(model, rows)
     if scored.limit(1).count() == 0:

@@ -28,11 +28,13 @@ def stored_posts(posts: DataFrame) -> DataFrame:
 
 
 def scored_posts(posts: DataFrame) -> DataFrame:
+    """Stored rows with a score."""
     # prob_fake >= 0 is pushed to the Parquet scan; the NaN test runs after it.
     return stored_posts(posts).where((F.col("prob_fake") >= 0) & is_scored("prob_fake"))
 
 
 def with_domain(df: DataFrame) -> DataFrame:
+    """Add ``domain``: the news domain of the row's link (null for self posts)."""
     return df.withColumn("domain", domain_of("url", "is_self"))
 
 
@@ -48,35 +50,41 @@ def reliability_by(df: DataFrame, keys: list) -> DataFrame:
 
 
 def reliability_by_community(posts: DataFrame) -> DataFrame:
+    """Reliability per community."""
     return reliability_by(posts, ["subreddit"]).select(
         "subreddit", "n_posts", "n_fake", "fake_rate", "reliability")
 
 
 def reliability_by_author(posts: DataFrame, min_posts: int = 1) -> DataFrame:
+    """Reliability per author, deleted authors left out; authors with fewer than ``min_posts`` scored rows dropped."""
     rows = posts.where(is_real_author("author"))
     return (reliability_by(rows, ["author"]).where(F.col("n_posts") >= min_posts)
             .select("author", "n_posts", "n_fake", "fake_rate", "reliability"))
 
 
 def reliability_by_domain(posts: DataFrame, min_posts: int = 1) -> DataFrame:
+    """Reliability per news domain with at least ``min_posts`` scored rows."""
     rows = with_domain(posts).where(F.col("domain").isNotNull())
     return (reliability_by(rows, ["domain"]).where(F.col("n_posts") >= min_posts)
             .select("domain", "n_posts", "n_fake", "fake_rate", "reliability"))
 
 
 def reliability_by_period(posts: DataFrame, grain: str = "day") -> DataFrame:
+    """Reliability per UTC hour, day, week (from Monday) or month of posting."""
     rows = posts.withColumn("period_start", utc_period_start("post_time", grain))
     return reliability_by(rows, ["period_start"]).select(
         "period_start", "n_posts", "n_fake", "fake_rate", "reliability")
 
 
 def community_daily_reliability(posts: DataFrame) -> DataFrame:
+    """Reliability per community and UTC day of posting."""
     rows = posts.withColumn("day", utc_date("post_time"))
     return reliability_by(rows, ["subreddit", "day"]).select(
         "subreddit", "day", "n_posts", "n_fake", "fake_rate", "reliability")
 
 
 def community_domain_reliability(posts: DataFrame) -> DataFrame:
+    """Reliability per community and news domain."""
     rows = with_domain(posts).where(F.col("domain").isNotNull())
     return reliability_by(rows, ["subreddit", "domain"]).select(
         "subreddit", "domain", "n_posts", "n_fake", "fake_rate", "reliability")
@@ -113,6 +121,7 @@ def source_credibility(posts: DataFrame, k: float = 10.0) -> DataFrame:
 
 def top_unreliable_domains(posts: DataFrame, min_posts: int = 20, n: int = 20,
                            k: float = 10.0) -> DataFrame:
+    """The ``n`` least credible domains with at least ``min_posts`` scored rows, ranked from 1."""
     cred = source_credibility(posts, k).where(F.col("n_posts") >= min_posts)
     order = [F.col("credibility").asc(), F.col("n_posts").desc(), F.col("domain").asc()]
     return rank_top(cred, order, n).select("rank", "domain", "n_posts", "credibility")
@@ -176,12 +185,14 @@ def cross_verify_rows(posts: DataFrame, hours: float = 24) -> DataFrame:
 
 
 def cross_verify_posts(posts: DataFrame, hours: float = 24) -> DataFrame:
+    """Per stored row with a story and a domain: other domains with the same story within ``hours``."""
     return cross_verify_rows(posts, hours).select(
         "post_date", "post_time", "post_id", "story_key", "domain",
         "n_other_domains", "corroborated")
 
 
 def corroboration_by_community(posts: DataFrame, hours: float = 24) -> DataFrame:
+    """Per community: story posts, corroborated ones, their share, and reliability of each kind."""
     rows = cross_verify_rows(posts, hours)
     scored = is_scored("prob_fake")
     p = F.col("prob_fake").cast("double")

@@ -13,11 +13,13 @@ from credence.session import work_dir
 
 
 def story_posts(posts: DataFrame) -> DataFrame:
+    """Stored rows with a story key, and their domain."""
     rows = with_domain(stored_posts(posts)).withColumn("story_key", story_key("title"))
     return rows.where(F.col("story_key").isNotNull())
 
 
 def story_spread(posts: DataFrame) -> DataFrame:
+    """Per story: posts, distinct domains and communities, first and last post and the span between."""
     rows = story_posts(posts)
     agg = rows.groupBy("story_key").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -29,6 +31,7 @@ def story_spread(posts: DataFrame) -> DataFrame:
 
 
 def viral_stories(posts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` stories carried by the most domains (ties: more posts, then key), ranked from 1."""
     spread = story_spread(posts)
     order = [F.col("n_domains").desc(), F.col("n_posts").desc(), F.col("story_key").asc()]
     return rank_top(spread, order, n).select("rank", "story_key", "n_domains", "n_posts", "first_post")

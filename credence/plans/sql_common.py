@@ -24,6 +24,7 @@ STORY_KEY_SQL = ("nullif(trim(regexp_replace(lower(title), '[^\\p{L}\\p{N}]+', '
 
 # The UTC date of a timestamp column (DuckDB timestamps with time zone).
 def utc_date_sql(col: str) -> str:
+    """SQL for the UTC date of a timestamp-with-time-zone column."""
     return f"CAST(timezone('UTC', {col}) AS DATE)"
 
 

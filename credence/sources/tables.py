@@ -13,6 +13,7 @@ from credence.schemas import TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -57,6 +58,8 @@ def _stream_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+# One reader per table, for the jobs.
+
 def communities(spark, base_dir):
     return read_table(spark, base_dir, "communities")
 
