@@ -59,7 +59,6 @@ def _stream_glob(path: str) -> str:
 
 
 # One reader per table, for the jobs.
-
 def communities(spark, base_dir):
     return read_table(spark, base_dir, "communities")
 

@@ -80,3 +80,37 @@ def test_cross_verify_boundary(spark):
     assert got["c"] == (0, False)
     assert got["d"] == (1, True)
     assert got["e"] == (1, True)
+
+
+def test_cross_verify_on_a_hot_story_matches_a_direct_count(spark):
+    import bisect
+    import random
+
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 1)
+    domains = [f"d{i}.example" for i in range(60)]
+    rows, raw = [], []
+    # One story carried 3000 times by 60 domains over 60 days (gaps of a day
+    # or more are common), plus a second, rarer one.
+    for i in range(3200):
+        story = "Hot story" if i < 3000 else "Cold story"
+        when = t0 + dt.timedelta(seconds=rng.randrange(0, 60 * 86400))
+        dom = rng.choice(domains if i < 3000 else domains[:2])
+        rows.append(_post(f"p{i:05d}", 0.1, "True", url=f"https://{dom}/a", title=story, when=when))
+        raw.append((f"p{i:05d}", story.lower(), dom, int(when.replace(tzinfo=dt.timezone.utc).timestamp())))
+    got = {r.post_id: r.n_other_domains for r in
+           rel.cross_verify_posts(spark.createDataFrame(rows, STORED_POST)).collect()}
+    times = {}
+    for _, story, dom, t in raw:
+        times.setdefault((story, dom), []).append(t)
+    for v in times.values():
+        v.sort()
+    for pid, story, dom, t in raw:
+        want = 0
+        for (s2, d2), ts in times.items():
+            if s2 != story or d2 == dom:
+                continue
+            k = bisect.bisect_left(ts, t - 86400)
+            if k < len(ts) and ts[k] <= t + 86400:
+                want += 1
+        assert got[pid] == want, pid
