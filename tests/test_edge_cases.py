@@ -151,3 +151,14 @@ def test_upserts_and_score_merges_are_idempotent(spark, sf001, tmp_path):
     store.upsert_posts(spark, rows, loc)
     assert sorted(store.read_posts(spark, loc).collect()) == sorted(twice)
     assert len(twice) == len(once) + 1
+
+
+def test_pending_rows_with_or_without_metadata(spark):
+    from credence.operators.table import to_pending
+    from credence.schemas import CORE_COLUMNS, STORED_COLUMNS
+    msg = spark.createDataFrame([("a", "t", "u1", "news", 3, "https://x.example/", 1.0, "b", False)], MESSAGE)
+    msg = msg.withColumn("post_time", epoch_to_post_time("created_utc")).withColumn("post_date", utc_date("post_time"))
+    full, core = to_pending(msg), to_pending(msg, keep_metadata=False)
+    assert full.columns == STORED_COLUMNS and core.columns == CORE_COLUMNS
+    row = full.first()
+    assert row.prob_fake == -1.0 and row.prediction is None and row.last_checked is None and row.author == "u1"
