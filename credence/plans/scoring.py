@@ -19,7 +19,7 @@ from credence.sources import tables
 KEY = ["post_date", "post_time", "post_id"]
 
 # Stand-in scores per stored row, restated in SQL.
-_STAND_IN_SQL = r"""
+STAND_IN_TEMPLATE_SQL = r"""
 WITH t AS (SELECT *, coalesce(title, '') || ' ' || coalesce(text, '') AS _txt FROM {src}),
 k AS (SELECT *, list_slice(regexp_extract_all(_txt, '[^ \t\r\n]+'), 1, 510) AS _used FROM t),
 z AS (SELECT *, len(_used) AS _n,
@@ -40,7 +40,7 @@ def stand_in_scores(spark, base_dir, batch_size: int = 256):
 
 STAND_IN_SCORES_SQL = f"""
 SELECT post_date, post_time, post_id, CAST(_n AS INTEGER) AS n_tokens, _p AS prob_fake, _pred AS prediction
-FROM ({_STAND_IN_SQL.format(src='post_table')})
+FROM ({STAND_IN_TEMPLATE_SQL.format(src='post_table')})
 """
 
 

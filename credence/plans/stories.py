@@ -8,7 +8,7 @@ from credence.operators import stories as ops
 from credence.plans.sql_common import DOMAIN_SQL, STORY_KEY_SQL
 from credence.sources import tables
 
-_STORY_ROWS_SQL = f"""
+STORY_ROWS_SQL = f"""
 SELECT * FROM (SELECT *, {STORY_KEY_SQL} AS story_key, {DOMAIN_SQL} AS domain FROM post_table
                WHERE subreddit IS NOT NULL) WHERE story_key IS NOT NULL
 """
@@ -23,7 +23,7 @@ STORY_SPREAD_SQL = f"""
 SELECT story_key, count(*) AS n_posts, count(DISTINCT domain) AS n_domains,
        count(DISTINCT subreddit) AS n_communities, min(post_time) AS first_post, max(post_time) AS last_post,
        CAST(epoch(max(post_time)) - epoch(min(post_time)) AS BIGINT) AS span_seconds
-FROM ({_STORY_ROWS_SQL}) GROUP BY story_key
+FROM ({STORY_ROWS_SQL}) GROUP BY story_key
 """
 
 
@@ -45,7 +45,7 @@ def story_first_reporters(spark, base_dir):
 
 
 STORY_FIRST_REPORTERS_SQL = f"""
-WITH f AS (SELECT story_key, domain, min(post_time) AS t FROM ({_STORY_ROWS_SQL})
+WITH f AS (SELECT story_key, domain, min(post_time) AS t FROM ({STORY_ROWS_SQL})
            WHERE domain IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY story_key ORDER BY t, domain) AS rn,
              count(*) OVER (PARTITION BY story_key) AS n FROM f)

@@ -152,14 +152,15 @@ def apply_score_updates(spark, base_dir, location=None):
     return store.read_posts(spark, location)
 
 
-_VALID_UPDATES_SQL = f"""
+# Score updates with a strictly parsed key time and a usable probability.
+VALID_SCORE_UPDATES_SQL = f"""
 SELECT post_date, pt AS post_time, post_id, prob_fake, prediction, last_checked FROM (
   SELECT *, {_KEY_TIME_SQL} AS pt FROM score_updates)
 WHERE pt IS NOT NULL AND prob_fake IS NOT NULL AND NOT {is_nan_sql('prob_fake')}
 """
 
 APPLY_SCORE_UPDATES_SQL = f"""
-WITH v AS ({_VALID_UPDATES_SQL}),
+WITH v AS ({VALID_SCORE_UPDATES_SQL}),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_date, post_time, post_id
                      ORDER BY last_checked DESC, prob_fake DESC, prediction DESC) AS rn FROM v) WHERE rn = 1),
 j AS (SELECT p.*, w.prob_fake AS u_p, w.prediction AS u_pred, w.last_checked AS u_lc,

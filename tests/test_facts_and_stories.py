@@ -35,7 +35,7 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 
 def _story_keys(base):
-    keys = run_sql(base, f"SELECT DISTINCT story_key FROM ({splans._STORY_ROWS_SQL})").story_key
+    keys = run_sql(base, f"SELECT DISTINCT story_key FROM ({splans.STORY_ROWS_SQL})").story_key
     return [k for k in keys if k is not None]
 
 

@@ -15,7 +15,7 @@ from credence.plans import streams as stplans
 from tests import plain_decoder as ref
 from tests.oracle import assert_same, run_sql
 
-STAND_IN = splans._STAND_IN_SQL
+STAND_IN = splans.STAND_IN_TEMPLATE_SQL
 
 
 def _con(frame: pd.DataFrame, name: str) -> duckdb.DuckDBPyConnection:

@@ -50,7 +50,7 @@ def test_classify_pending_scores_every_pending_row_once(spark, sf001):
     expected = run_sql(sf001, f"""
         SELECT post_date, post_time, post_id, _p AS prob_fake, _pred AS prediction,
                TIMESTAMPTZ '2026-06-01 12:00:00+00' AS last_checked
-        FROM ({splans._STAND_IN_SQL.format(src='post_table')})
+        FROM ({splans.STAND_IN_TEMPLATE_SQL.format(src='post_table')})
         WHERE prob_fake IS NULL OR CAST(prob_fake AS VARCHAR) = 'nan' OR prob_fake = -1.0""")
     assert_same(got, expected)
 
