@@ -8,7 +8,6 @@ import os
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from credence.plans import scoring as splans
 from credence.plans import streams as stplans
