@@ -162,3 +162,29 @@ def test_pending_rows_with_or_without_metadata(spark):
     assert full.columns == STORED_COLUMNS and core.columns == CORE_COLUMNS
     row = full.first()
     assert row.prob_fake == -1.0 and row.prediction is None and row.last_checked is None and row.author == "u1"
+
+
+def test_missing_model_fails_before_any_task(tmp_path):
+    import pytest
+
+    from credence.operators.scoring import OnnxTextClassifier
+    with pytest.raises(FileNotFoundError):
+        OnnxTextClassifier(str(tmp_path / "absent.onnx"), str(tmp_path / "absent.json"))
+
+
+def test_model_is_loaded_once_per_worker():
+    from credence.operators import scoring
+
+    calls = []
+
+    class CountingFactory:
+        cache_key = "counting-test"
+
+        def __call__(self):
+            calls.append(1)
+            return scoring.StandInModel()
+
+    scoring._WORKER_MODELS.pop("counting-test", None)
+    factory = CountingFactory()
+    first = scoring._load_model(factory)
+    assert scoring._load_model(factory) is first and len(calls) == 1
