@@ -11,7 +11,7 @@ RECORD_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 
 
 def read_post_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
-                     path: str | None = None) -> DataFrame:
+                     path: str | None = None, max_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the post topic from its earliest offset.
 
     ``fmt='kafka'`` needs ``kafka.bootstrap.servers`` and ``subscribe`` in
@@ -21,8 +21,11 @@ def read_post_stream(spark: SparkSession, fmt: str = "kafka", options: dict | No
     newline-delimited JSON messages, whose offset is the micro-batch time in
     microseconds (lines carry no position, so records of one micro-batch
     share it). Every form yields the record columns offset, partition,
-    timestamp, topic, key and value."""
+    timestamp, topic, key and value. ``max_per_trigger`` caps each micro-batch
+    (offsets for Kafka, files otherwise), the stream's backpressure."""
     opts = dict(options or {})
+    if max_per_trigger:
+        opts.setdefault("maxOffsetsPerTrigger" if fmt == "kafka" else "maxFilesPerTrigger", str(max_per_trigger))
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
         raw = spark.readStream.format("kafka").options(**opts).load()
