@@ -152,3 +152,23 @@ def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: in
                                               F.count(F.lit(1)).alias("component_size"))
     return labelled.join(named, "_cluster").select("post_date", "post_time", "post_id", "component",
                                                    "component_size")
+
+
+def story_lifecycle(posts: DataFrame) -> DataFrame:
+    """Per story: posts, first and last post, the UTC hour with the most posts
+    (ties: the earliest), hours from the first post's hour to that peak, and
+    hours from first to last post, to tell flash rumours from lasting news.
+    Work per story is per hour it was active, not per post."""
+    rows = story_posts(posts).withColumn("_h", F.floor(F.unix_seconds("post_time") / 3600))
+    hours = rows.groupBy("story_key", "_h").agg(F.count(F.lit(1)).alias("_c"))
+    peak = hours.groupBy("story_key").agg(F.max(F.struct(F.col("_c"), (-F.col("_h")).alias("_neg"))).alias("_p"))
+    spans = rows.groupBy("story_key").agg(F.count(F.lit(1)).alias("n_posts"),
+                                          F.min("post_time").alias("first_post"),
+                                          F.max("post_time").alias("last_post"))
+    out = spans.join(peak, "story_key")
+    first_hour = F.floor(F.unix_seconds("first_post") / 3600)
+    return out.select(
+        "story_key", "n_posts", "first_post", "last_post",
+        F.timestamp_seconds(-F.col("_p._neg") * 3600).alias("peak_hour"),
+        (-F.col("_p._neg") - first_hour).cast("long").alias("hours_to_peak"),
+        ((F.unix_seconds("last_post") - F.unix_seconds("first_post")) / 3600.0).alias("hours_to_last"))

@@ -69,3 +69,24 @@ def story_components(spark, base_dir):
 def trust_propagation(spark, base_dir, iterations: int = 20):
     """Authors and domains rated by each other's record, 20 rounds of propagation."""
     return graph.trust_propagation(tables.post_table(spark, base_dir), iterations)
+
+
+def story_lifecycle(spark, base_dir):
+    """Per story the hours from first post to peak hourly volume and to the last post."""
+    return ops.story_lifecycle(tables.post_table(spark, base_dir))
+
+
+STORY_LIFECYCLE_SQL = f"""
+WITH r AS (SELECT story_key, post_time, CAST(floor(epoch(post_time) / 3600) AS BIGINT) AS h
+           FROM ({STORY_ROWS_SQL})),
+hc AS (SELECT story_key, h, count(*) AS c FROM r GROUP BY 1, 2),
+pk AS (SELECT story_key, h AS peak FROM (
+         SELECT *, row_number() OVER (PARTITION BY story_key ORDER BY c DESC, h ASC) AS rn FROM hc)
+       WHERE rn = 1),
+sp AS (SELECT story_key, count(*) AS n_posts, min(post_time) AS first_post, max(post_time) AS last_post
+       FROM r GROUP BY 1)
+SELECT sp.story_key, n_posts, first_post, last_post, to_timestamp(peak * 3600) AS peak_hour,
+       peak - CAST(floor(epoch(first_post) / 3600) AS BIGINT) AS hours_to_peak,
+       (epoch(last_post) - epoch(first_post)) / 3600.0 AS hours_to_last
+FROM sp JOIN pk USING (story_key)
+"""

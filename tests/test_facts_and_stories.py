@@ -22,6 +22,7 @@ CASES = [
     (splans.story_spread, splans.STORY_SPREAD_SQL),
     (splans.viral_stories, splans.VIRAL_STORIES_SQL),
     (splans.story_first_reporters, splans.STORY_FIRST_REPORTERS_SQL),
+    (splans.story_lifecycle, splans.STORY_LIFECYCLE_SQL),
 ]
 
 
