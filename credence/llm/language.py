@@ -165,11 +165,13 @@ def _with_priors(scored: DataFrame, languages: int) -> DataFrame:
     A host's shares of languages, as the evidence so far tells them, are smoothed
     towards those of its parent domain, and these towards the whole corpus.
     Rows are counted before they are shuffled, so a host may hold any share of them."""
+    if not languages:
+        return scored
     guess = F.when(F.col("letters"), _best())
     counts = [F.count(F.when(guess == i, 1)).alias(f"n{i}") for i in range(languages)]
     hosts = scored.groupBy("host", "parent").agg(*counts)
     parents = hosts.groupBy("parent").agg(*[F.sum(f"n{i}").alias(f"p{i}") for i in range(languages)])
-    everything = [(x or 0) + 1 for x in parents.agg(*[F.sum(f"p{i}") for i in range(languages)]).first()] if languages else []
+    everything = [(x or 0) + 1 for x in parents.agg(*[F.sum(f"p{i}") for i in range(languages)]).first()]
     corpus = [n / sum(everything) for n in everything]
     in_parent = sum((F.col(f"p{i}") for i in range(languages)), F.lit(0))
     in_host = sum((F.col(f"n{i}") for i in range(languages)), F.lit(0))
