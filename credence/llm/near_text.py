@@ -8,6 +8,7 @@ lowers their variance, and dealing stops as soon as no value can fall further.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,12 +78,18 @@ def _describe(shingle_words: int, bands: int, rows: int):
                 keys = np.zeros((len(texts), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
                 for j in range(rows):
                     keys = mix(keys ^ signature[:, j::rows])
+                # One bit a value, in 64-bit words.
+                bits = np.zeros((len(texts), -(-bands * rows // 64) * 64), dtype=np.uint8)
+                bits[:, :bands * rows] = (mix(signature) & np.uint64(1)).astype(np.uint8)
+                sketch = np.packbits(bits, axis=1).view(np.int64)
+                offsets = np.arange(len(texts) + 1, dtype=np.int32) * sketch.shape[1]
                 ends = np.concatenate([[0], np.cumsum(np.where(filled, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(sizes.astype(np.int64)),
                      pa.array(names[0].view(np.int64)), pa.array(names[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel().view(np.int64)))],
-                    names=["id", "n_shingles", "set_a", "set_b", "bands"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel().view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(sketch.ravel()))],
+                    names=["id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
     return run
 
 
@@ -133,10 +140,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = texts.mapInArrow(
         _describe(shingle_words, bands, rows),
-        "id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+        "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>").checkpoint()
     same_set = ["n_shingles", "set_a", "set_b"]
     filled = described.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = filled.groupBy(*same_set).agg(F.min("id").alias("class_id"), F.first("bands").alias("bands"))
+    classes = filled.groupBy(*same_set).agg(F.min("id").alias("class_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     members = classes.select(F.explode("bands").alias("bucket"), "class_id", "n_shingles").repartition("bucket")
     sizes = members.groupBy("bucket").agg(F.min(F.struct("class_id", "n_shingles")).alias("head"),
                                           F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -147,11 +154,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col("head").alias("a"), F.col("class_id").alias("b")).distinct())
     links = _confirm(texts, first, shingle_words, percent).checkpoint()
     groups = connected_components(links)
-    rest = _confirm(texts, _unsettled_pairs(met, groups, percent), shingle_words, percent).checkpoint()
+    rest = _confirm(texts, _unsettled_pairs(met, groups, classes.select("class_id", "sketch"), percent, bands * rows), shingle_words, percent).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(rest))
     # Equal sets join their class, classes their component; rows that share an id hold the ties together.
-    ties = filled.join(classes.drop("bands"), same_set).select("id", "class_id")
+    ties = filled.join(classes.drop("bands", "sketch"), same_set).select("id", "class_id")
     named = (ties.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
              .groupBy("id").agg(F.min(F.coalesce("component", "class_id")).alias("component")))
     return (described.join(named, "id", "left")
@@ -171,8 +178,13 @@ def _confirm(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: in
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(shingle_words, percent), "a long, b long")
 
 
-def _unsettled_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different groups and were not compared yet."""
+def _unsettled_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, values: int) -> DataFrame:
+    """Pairs that share a bucket, lie in different groups and were not compared yet.
+
+    Documents with one passage in common can share a bucket by chance. Their
+    sketches tell them apart before a pair is made: of one bit a value, those of
+    similar sets differ in half the cases where the values do, and six standard
+    deviations more are let through."""
     known = met.where("members > 2").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "bucket", "members", "class_id", "n_shingles", "head", F.coalesce("component", "class_id").alias("component"))
     split = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -186,9 +198,13 @@ def _unsettled_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFra
              .select("*", F.explode(F.expr("slice(own, at + 2, size(own))")).alias("two"))
              .select(F.xxhash64("one", "two").alias("bucket"), "class_id", "n_shingles",
                      F.lit(None).cast("long").alias("head"), "component"))
-    sides = small.unionByName(twice)
-    a = sides.select("bucket", "head", F.col("class_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-    b = sides.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
+    sides = small.unionByName(twice).join(sketches, "class_id")
+    a = sides.select("bucket", "head", F.col("class_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"),
+                     F.col("sketch").alias("s_a"))
+    b = sides.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"), F.col("sketch").alias("s_b"))
+    apart = (100 - percent) / 200
+    most = math.ceil(values * apart + 6 * math.sqrt(values * apart * (1 - apart)))
+    differing = sum((F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(-(-values // 64))), F.lit(0))
     new = F.col("head").isNull() | ((F.col("a") != F.col("head")) & (F.col("b") != F.col("head")))
-    return (a.join(b, "bucket").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & new
+    return (a.join(b, "bucket").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & new & (differing <= most)
                                       & _sizes_fit("n_a", "n_b", percent)).select("a", "b").distinct())
