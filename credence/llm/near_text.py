@@ -23,9 +23,6 @@ from credence.session import ship_package
 # 42 bands of 6 values: documents at a similarity of 0.8 share no band with a
 # probability of (1 - 0.8**6)**42 < 3e-6, those at 0.15 share one in 2,000 cases.
 BANDS, ROWS = 42, 6
-# Beyond this many members, a bucket's unlinked documents are compared only if
-# they share a second bucket.
-LARGE_BUCKET = 64
 
 
 def super_minhash(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -78,10 +75,11 @@ def _describe(shingle_words: int, bands: int, rows: int):
                 keys = np.zeros((len(texts), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
                 for j in range(rows):
                     keys = mix(keys ^ signature[:, j::rows])
-                # One bit a value, in 64-bit words.
-                bits = np.zeros((len(texts), -(-bands * rows // 64) * 64), dtype=np.uint8)
-                bits[:, :bands * rows] = (mix(signature) & np.uint64(1)).astype(np.uint8)
-                sketch = np.packbits(bits, axis=1).view(np.int64)
+                # Four bits a value, sixteen values a word.
+                nibbles = np.zeros((len(texts), -(-bands * rows // 16) * 16), dtype=np.uint64)
+                nibbles[:, :bands * rows] = mix(signature) & np.uint64(15)
+                shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
+                sketch = np.bitwise_or.reduce(nibbles.reshape(len(texts), -1, 16) << shifts, axis=2).view(np.int64)
                 offsets = np.arange(len(texts) + 1, dtype=np.int32) * sketch.shape[1]
                 ends = np.concatenate([[0], np.cumsum(np.where(filled, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -128,9 +126,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are one class, compared once. Classes meet in
     signature-band buckets. Each bucket first checks its members against its
-    smallest one, which joins whole groups of copies with one check a member;
-    then only members still in different groups are paired. All checks read
-    the full texts.
+    smallest one, which joins most groups of copies with one check a member.
+    Buckets that still hold several groups check their members against the one
+    that meets most others anywhere, the likely source of edited copies, and at
+    last pair what is still apart. All links are confirmed on the full texts.
 
     A null or empty text has no shingles and links with nothing. A null id
     links with nothing, has a null component and is kept. Rows that repeat an
@@ -154,9 +153,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col("head").alias("a"), F.col("class_id").alias("b")).distinct())
     links = _confirm(texts, first, shingle_words, percent).checkpoint()
     groups = connected_components(links)
-    rest = _confirm(texts, _unsettled_pairs(met, groups, classes.select("class_id", "sketch"), percent, bands * rows), shingle_words, percent).checkpoint()
-    if not rest.isEmpty():
-        groups = connected_components(links.unionByName(rest))
+    for pairs in (_pairs_with_central, _remaining_pairs):
+        split = _split_buckets(met, groups).checkpoint()
+        if split.isEmpty():
+            break
+        more = pairs(split, classes.select("class_id", "sketch"), percent, bands * rows)
+        links = links.unionByName(_confirm(texts, more, shingle_words, percent).checkpoint())
+        groups = connected_components(links)
     # Equal sets join their class, classes their component; rows that share an id hold the ties together.
     ties = filled.join(classes.drop("bands", "sketch"), same_set).select("id", "class_id")
     named = (ties.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -178,33 +181,45 @@ def _confirm(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: in
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(shingle_words, percent), "a long, b long")
 
 
-def _unsettled_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, values: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different groups and were not compared yet.
+def _split_buckets(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one group, with their group and
+    the bucket's largest one. Pairs are settled in buckets of two."""
+    known = met.where("members > 2").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "bucket", "members", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component"))
+    shares = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (shares.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("bucket", F.col("top.component").alias("largest")))
+    return known.join(largest, "bucket")
+
+
+def _pairs_with_central(split: DataFrame, sketches: DataFrame, percent: int, values: int) -> DataFrame:
+    """Each member with the one of its bucket that shares buckets with most others."""
+    reach = split.groupBy("class_id").agg(F.sum("members").alias("reach"))
+    central = split.join(reach, "class_id").groupBy("bucket").agg(F.max(F.struct("reach", "class_id", "n_shingles", "component")).alias("c"))
+    return (split.join(central, "bucket").where((F.col("component") != F.col("c.component")) & _sizes_fit("n_shingles", "c.n_shingles", percent))
+            .select(F.least("class_id", "c.class_id").alias("a"), F.greatest("class_id", "c.class_id").alias("b")).distinct())
+
+
+def _differing_nibbles(bits: Column) -> Column:
+    """How many groups of four bits hold a set one."""
+    halves = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    return F.bit_count(halves.bitwiseOR(F.shiftrightunsigned(halves, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+
+def _remaining_pairs(split: DataFrame, sketches: DataFrame, percent: int, values: int) -> DataFrame:
+    """Pairs from different groups of a bucket; members of its largest group meet only those outside it.
 
     Documents with one passage in common can share a bucket by chance. Their
-    sketches tell them apart before a pair is made: of one bit a value, those of
-    similar sets differ in half the cases where the values do, and six standard
-    deviations more are let through."""
-    known = met.where("members > 2").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "bucket", "members", "class_id", "n_shingles", "head", F.coalesce("component", "class_id").alias("component"))
-    split = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = known.join(split, "bucket").select("bucket", "members", "class_id", "n_shingles", "head", "component")
-    small = left.where(F.col("members") <= LARGE_BUCKET).select("bucket", "class_id", "n_shingles", "head", "component")
-    # Similar documents share many buckets, those with one passage in common hardly
-    # two: members of a large bucket meet where two of their large buckets agree.
-    large = (left.where(F.col("members") > LARGE_BUCKET)
-             .groupBy("class_id", "n_shingles", "component").agg(F.sort_array(F.collect_set("bucket")).alias("own")))
-    twice = (large.select("*", F.posexplode("own").alias("at", "one"))
-             .select("*", F.explode(F.expr("slice(own, at + 2, size(own))")).alias("two"))
-             .select(F.xxhash64("one", "two").alias("bucket"), "class_id", "n_shingles",
-                     F.lit(None).cast("long").alias("head"), "component"))
-    sides = small.unionByName(twice).join(sketches, "class_id")
-    a = sides.select("bucket", "head", F.col("class_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"),
-                     F.col("sketch").alias("s_a"))
-    b = sides.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"), F.col("sketch").alias("s_b"))
-    apart = (100 - percent) / 200
-    most = math.ceil(values * apart + 6 * math.sqrt(values * apart * (1 - apart)))
-    differing = sum((F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(-(-values // 64))), F.lit(0))
-    new = F.col("head").isNull() | ((F.col("a") != F.col("head")) & (F.col("b") != F.col("head")))
-    return (a.join(b, "bucket").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & new & (differing <= most)
-                                      & _sizes_fit("n_a", "n_b", percent)).select("a", "b").distinct())
+    sketches tell them apart before a pair is made: they hold four bits of each
+    signature value, of which just similar sets differ in a known share, and five
+    standard deviations more are let through."""
+    apart = (100 - percent) / 100 * 15 / 16
+    most = math.ceil(values * apart + 5 * math.sqrt(values * apart * (1 - apart)))
+    sides = split.join(sketches, "class_id")
+    names = ["class_id", "n_shingles", "component", "sketch"]
+    a = sides.where("component != largest").select("bucket", *[F.col(c).alias(f"{c}_a") for c in names])
+    b = sides.select("bucket", *[F.col(c).alias(f"{c}_b") for c in names])
+    differing = sum((_differing_nibbles(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(-(-values // 16))), F.lit(0))
+    return (a.join(b, "bucket").where((F.col("component_a") != F.col("component_b")) & _sizes_fit("n_shingles_a", "n_shingles_b", percent)
+                                      & (differing <= most))
+            .select(F.least("class_id_a", "class_id_b").alias("a"), F.greatest("class_id_a", "class_id_b").alias("b")).distinct())
