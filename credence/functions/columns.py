@@ -40,7 +40,7 @@ def _col(c) -> Column:
 
 def canonical_community(name) -> Column:
     """Community name trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.trim(_col(name)))
+    return F.lower(F.regexp_replace(_col(name), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def epoch_is_valid(epoch) -> Column:

@@ -36,7 +36,6 @@ def trust_propagation(posts: DataFrame, iterations: int = 20, checkpoint_every:
         authors = ed.groupBy("author").agg(
             (F.sum(F.col("n") * F.col("d")) / F.sum("n")).alias("a"))
         if i % checkpoint_every == 0 and i < iterations:
-            domains = domains.checkpoint()
             authors = authors.checkpoint()
     out_d = domains.select(F.lit("domain").alias("kind"), F.col("domain").alias("entity"),
                            F.col("d").alias("score"))

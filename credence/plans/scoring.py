@@ -167,7 +167,7 @@ def tokenize_posts(spark, base_dir, tokenizer_path=None, max_length: int = 512):
     from tokenizers import Tokenizer
     boundary = Tokenizer.from_file(path).token_to_id("<|endoftext|>")
     posts = tables.post_table(spark, base_dir)
-    out = ops.tokenize(ops.spread_for_inference(posts), path, max_length, boundary, boundary)
+    out = ops.tokenize(posts, path, max_length, boundary, boundary)
     return out.select(*KEY, "input_ids", F.size("input_ids").alias("n_ids"))
 
 

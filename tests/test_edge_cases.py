@@ -188,3 +188,42 @@ def test_model_is_loaded_once_per_worker():
     factory = CountingFactory()
     first = scoring._load_model(factory)
     assert scoring._load_model(factory) is first and len(calls) == 1
+
+
+class ConstantModel:
+    """A made-up classifier that gives every text the same answer."""
+
+    def __init__(self, logit):
+        self.logit = logit
+
+    def __call__(self):
+        return self
+
+    def predict(self, texts):
+        return [[0.0, self.logit]] * len(texts), [1] * len(texts)
+
+
+def test_each_supplied_model_answers_for_itself(spark):
+    from credence.operators import scoring
+    posts = spark.createDataFrame([("a", "b")], "title string, text string")
+    found = [scoring.score_posts(posts, ConstantModel(x)).first().prob_fake for x in (-3.0, 0.0, 3.0)]
+    assert found == sorted(set(found))
+
+
+def test_mistyped_fields_beside_nan_are_null(spark):
+    from credence.operators.decode import parse_message
+    rows = spark.createDataFrame([(bytearray(b'{"id": 5, "title": 7, "author": "a", "x": NaN}'),)], "value binary")
+    message = rows.select(parse_message("value").alias("m")).first().m
+    assert (message.is_object, message.id, message.title, message.author) == (True, None, None, "a")
+
+
+def test_retry_passes_keep_earlier_scores(spark, tmp_path):
+    from credence.operators.scoring import StandInFactory
+    from credence.streaming.jobs import retry_failed_scores
+    schema = "post_date date, post_time timestamp, post_id string, title string, text string, prob_fake float"
+    posts = spark.sql("SELECT DATE'2026-03-01' post_date, TIMESTAMP'2026-03-01 00:00:00' post_time, string(id) post_id, "
+                      "'a' title, 'b' text, float(-1) prob_fake FROM range(3)")
+    path = f"{tmp_path}/scores"
+    for known in (posts.where("false"), posts.where("post_id = '0'"), posts):
+        retry_failed_scores(spark, known.to(spark.createDataFrame([], schema).schema), path, StandInFactory())
+    assert sorted(r.post_id for r in spark.read.parquet(path).collect()) == ["0", "1", "2"]
