@@ -1,9 +1,10 @@
 """A fake-news classifier learned from human fact checks with Spark ML.
 
-Features are hashed tokens, weighted by IDF: the title's first word (where
-sensational openers such as "breaking" or "hoax" sit) and the news domain.
-Whole-text bags of words were tried and added only noise at the label counts
-at hand.
+Features are the words of the whole title and the whole body, the title's
+opening word, the news domain and the author. Each field has a vocabulary and IDF
+weights of its own and is scaled to its weight in ``FIELDS``, so a long body
+counts as much as a short one and does not drown the title. The strength of
+regularisation is chosen on the fitting labels alone, by cross-validation.
 Training and scoring both run as distributed Spark ML stages; nothing is
 collected. Posts whose id ends in 0 to 5 are held out of fitting and give the
 reported AUC.
@@ -12,12 +13,14 @@ reported AUC.
 from __future__ import annotations
 
 import json
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +28,26 @@ from credence.functions.columns import domain_of
 from credence.operators.factchecks import fact_check_labels
 
 HELD_OUT_SUFFIXES = list("012345")
-NUM_FEATURES = 1 << 14
+# Length of each field's part of a post's feature vector.
+FIELDS = {"title": 1.0, "opening": 1.0, "body": 0.3, "domain": 0.3, "author": 0.3}
+# Most tokens a field's vocabulary holds, the commonest first; tokens of a single post tell nothing about others.
+VOCABULARY = 1 << 18
+REGULARISATIONS = (0.003, 0.01, 0.1)
+FOLDS = 3
+ROWS_PER_TASK = 20_000
+
+
+def _words(text: str) -> F.Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def post_tokens(posts: DataFrame) -> DataFrame:
-    """``tokens``: the title's first word and the post's news domain."""
-    first = F.lower(F.regexp_extract(F.coalesce("title", F.lit("")), r"^\s*([\p{L}\p{N}]+)", 1))
-    tokens = F.array_compact(F.array(
-        F.when(first != "", F.concat(F.lit("first:"), first)),
-        F.concat(F.lit("domain:"), domain_of("url", "is_self"))))
-    return posts.withColumn("tokens", tokens)
+    """Adds ``<field>_tokens`` for each field. Each starts with the empty token,
+    which weighs nothing as all posts have it, so that no vocabulary is empty."""
+    single = lambda value: F.array_compact(F.array(value))
+    tokens = {"title": _words("title"), "opening": F.slice(_words("title"), 1, 1), "body": _words("text"),
+              "domain": single(domain_of("url", "is_self")), "author": single(F.col("author"))}
+    return posts.withColumns({f"{field}_tokens": F.array_prepend(tokens[field], "") for field in FIELDS})
 
 
 def is_held_out(post_id) -> F.Column:
@@ -48,47 +61,81 @@ def labelled_rows(posts: DataFrame, checks: DataFrame) -> DataFrame:
     return posts.join(labels, "post_id")
 
 
-def fit_classifier(posts: DataFrame, checks: DataFrame, reg: float = 0.1,
-                   max_iter: int = 40) -> tuple[PipelineModel, int]:
+def _fit_features(rows: DataFrame, count: int) -> list:
+    """Fitted stages that turn the fields' tokens into ``features``."""
+    stages = []
+    for field, weight in FIELDS.items():
+        words = CountVectorizer(inputCol=f"{field}_tokens", outputCol=f"{field}_tf", vocabSize=VOCABULARY, minDF=min(2, count), binary=True).fit(rows)
+        idf = IDF(inputCol=f"{field}_tf", outputCol=f"{field}_idf").fit(words.transform(rows))
+        stages += [words, idf, Normalizer(inputCol=f"{field}_idf", outputCol=f"{field}_unit"),
+                   ElementwiseProduct(inputCol=f"{field}_unit", outputCol=f"{field}_part", scalingVec=Vectors.dense([weight] * len(words.vocabulary)))]
+    return [*stages, VectorAssembler(inputCols=[f"{field}_part" for field in FIELDS], outputCol="features")]
+
+
+def _fit(rows: DataFrame, reg: float, max_iter: int):
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False,
+        predictionCol="_predicted", probabilityCol="_probability", rawPredictionCol="_raw").fit(rows)
+
+
+def _log_loss(scored: DataFrame) -> float:
+    """Summed log loss of the fitted probability over labelled rows."""
+    p = vector_to_array("_probability")[F.col("label").cast("int")]
+    return scored.agg(F.sum(-F.log(F.greatest(p, F.lit(1e-9))))).first()[0] or 0.0
+
+
+def choose_regularisation(rows: DataFrame, max_iter: int) -> float:
+    """The strength with the lowest log loss on rows left out of each fold's fit.
+    Rows of one post share a fold; without rows on both sides a fold says nothing."""
+    loss = dict.fromkeys(REGULARISATIONS, 0.0)
+    fold = F.pmod(F.xxhash64("post_id"), F.lit(FOLDS))
+    for k in range(FOLDS):
+        fit, test = rows.where(fold != k), rows.where(fold == k)
+        if fit.isEmpty() or test.isEmpty():
+            continue
+        for reg in REGULARISATIONS:
+            loss[reg] += _log_loss(_fit(fit, reg, max_iter).transform(test))
+    return min(REGULARISATIONS, key=lambda reg: (loss[reg], -reg))
+
+
+def fit_classifier(posts: DataFrame, checks: DataFrame, max_iter: int = 25) -> tuple[PipelineModel, int]:
     """Fit on labelled posts outside the held-out set; returns the model and
-    the number of training rows. L-BFGS on a fixed partitioning of the same
-    rows gives the same model."""
-    rows = post_tokens(labelled_rows(posts, checks)).where(~is_held_out("post_id"))
-    rows = rows.repartition(8, "post_id").sortWithinPartitions("post_date", "post_time", "post_id")
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg, elasticNetParam=0.0, standardization=False,
-                           predictionCol="_predicted", probabilityCol="_probability",
-                           rawPredictionCol="_raw"),
-    ])
-    train = rows.cache()
-    n = train.count()
-    model = pipeline.fit(train)
+    the number of training rows, which also sets the number of tasks."""
+    rows = post_tokens(labelled_rows(posts, checks)).where(~is_held_out("post_id")).select(
+        "post_id", "label", *[f"{field}_tokens" for field in FIELDS])
+    rows = rows.cache()
+    n = rows.count()
+    if not n:
+        raise ValueError("no stored post outside the held-out set has a fact-check label")
+    features = PipelineModel(_fit_features(rows, n))
+    train = features.transform(rows).select("post_id", "label", "features")
+    train = train.repartition(math.ceil(n / ROWS_PER_TASK), "post_id").sortWithinPartitions("post_id", F.xxhash64("features")).cache()
+    model = _fit(train, choose_regularisation(train, max_iter), max_iter)
     train.unpersist()
-    return model, n
+    rows.unpersist()
+    return PipelineModel([*features.stages, model]), n
 
 
 def score_with(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """prob_fake in [0, 1] for every row, from the fitted model."""
+    """prob_fake in [0, 1] for every row, from the fitted model; to six places,
+    so that the order in which tasks add up their shares of the fit does not show."""
     out = model.transform(post_tokens(posts).drop("prob_fake"))
-    out = out.withColumn("prob_fake", vector_to_array("_probability")[1].cast("double"))
-    return out.drop("tokens", "tf", "features", "_raw", "_probability", "_predicted")
+    return out.select(*[c for c in posts.columns if c != "prob_fake"], F.round(vector_to_array("_probability")[1], 6).alias("prob_fake"))
 
 
-def held_out_auc(model: PipelineModel, posts: DataFrame, checks: DataFrame) -> float | None:
-    """Area under the ROC curve of the model's probability on held-out labelled rows."""
-    rows = labelled_rows(posts, checks).where(is_held_out("post_id"))
-    scored = score_with(model, rows)
-    if scored.limit(1).count() == 0:
-        return None
+def held_out_auc(model: PipelineModel, posts: DataFrame, checks: DataFrame) -> tuple[float | None, int]:
+    """Area under the ROC curve of the model's probability on held-out labelled
+    rows (none without such rows), and how many rows it rests on."""
+    scored = score_with(model, labelled_rows(posts, checks).where(is_held_out("post_id"))).select("prob_fake", "label").cache()
+    n = scored.count()
     ev = BinaryClassificationEvaluator(rawPredictionCol="prob_fake", labelCol="label", metricName="areaUnderROC")
-    return float(ev.evaluate(scored))
+    auc = float(ev.evaluate(scored)) if n else None
+    scored.unpersist()
+    return auc, n
 
 
-def save_model(spark, model: PipelineModel, path: str, n_train: int, auc: float | None) -> None:
-    """Store the fitted pipeline with its training label count and held-out AUC."""
+def save_model(spark, model: PipelineModel, path: str, n_train: int, auc: float | None, n_held_out: int) -> None:
+    """Store the fitted pipeline with its training label count, held-out AUC and the rows behind that AUC."""
     model.write().overwrite().save(f"{path}/model")
-    meta = json.dumps({"n_train_labels": n_train, "held_out_auc": auc})
+    meta = json.dumps({"n_train_labels": n_train, "held_out_auc": auc, "n_held_out_labels": n_held_out})
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metrics")

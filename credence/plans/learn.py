@@ -15,7 +15,7 @@ def train_fake_classifier(spark, base_dir, location=None):
     posts = tables.post_table(spark, base_dir).where(F.col("subreddit").isNotNull())
     checks = tables.fact_checks(spark, base_dir)
     model, n_train = learn.fit_classifier(posts, checks)
-    auc = learn.held_out_auc(model, posts, checks)
-    learn.save_model(spark, model, location or run_location(spark, "train_fake_classifier"), n_train, auc)
+    auc, n_held_out = learn.held_out_auc(model, posts, checks)
+    learn.save_model(spark, model, location or run_location(spark, "train_fake_classifier"), n_train, auc, n_held_out)
     scored = learn.score_with(model, posts)
     return scored.select("post_date", "post_time", "post_id", "prob_fake")

@@ -33,4 +33,18 @@ def test_held_out_auc_beats_chance(spark):
     held = learn.labelled_rows(posts, checks).where(learn.is_held_out("post_id"))
     train = learn.labelled_rows(posts, checks).where(~learn.is_held_out("post_id"))
     assert held.join(train, "post_id", "left_semi").count() == 0
-    assert learn.held_out_auc(model, posts, checks) >= 0.6
+    auc, rows = learn.held_out_auc(model, posts, checks)
+    assert rows == held.count()
+    assert auc >= 0.6
+
+
+def test_every_field_reaches_the_model(spark):
+    row = ("p1", "Two Words", "a body\nof five words", "https://www.site.example/x", False, "someone")
+    posts = spark.createDataFrame([row, (None,) * 6], "post_id string, title string, text string, url string, is_self boolean, author string")
+    full, empty = sorted(learn.post_tokens(posts).collect(), key=lambda r: r.post_id is None)
+    assert full.title_tokens == ["", "two", "words"]
+    assert full.opening_tokens == ["", "two"]
+    assert full.body_tokens == ["", "a", "body", "of", "five", "words"]
+    assert full.domain_tokens == ["", "site.example"]
+    assert full.author_tokens == ["", "someone"]
+    assert [empty[f"{field}_tokens"] for field in learn.FIELDS] == [[""]] * 5
