@@ -1,12 +1,14 @@
 """Score documents by how much more they read like a target than like the rest of the corpus.
 
-Two word-bigram models over one vocabulary, one counted on target documents and
+Two word-bigram models over all words, one counted on target documents and
 one on all others, each give a document a loss per word. Their difference ranks
 documents for selection: below 0, the target model predicts it better.
 
-Bigrams are dealt to parts by hash. One task counts a part over the whole corpus
-and adds up what its bigrams contribute to each document's losses, so counts
-never leave the task that made them and no model has to fit into one machine.
+Documents are encoded in groups. A group counts each of its words and bigrams
+once and deals these counts to parts by hash. One task adds up a part over the
+whole corpus and hands every group the finished counts of what it holds, from
+which the group scores its documents. So no model has to fit into one machine,
+and a frequent bigram weighs one entry a group, however often it occurs.
 """
 
 from __future__ import annotations
@@ -23,160 +25,146 @@ from pyspark.sql import functions as F
 from credence.llm.words import mix, text_blocks, word_hashes
 from credence.session import ship_package
 
-# The most frequent words have numbers; 0 stands for all others.
-VOCABULARY = (1 << 16) - 2
-START = VOCABULARY + 1
-TOKENS_PER_PART = 4_000_000
+TOKENS_PER_PART = 2_000_000
 # How many observations of a context the word's overall frequency counts as.
 BACKOFF = 2.0
-# Documents encoded together, and the bits that tell them and the parts apart while sorting.
-GROUP_DOCS, DOC_BITS, CODE_BITS = 1 << 14, np.uint64(14), np.uint64(32)
+# A group is closed once it holds so many words.
+GROUP_WORDS = 3 << 19
+# Words and bigrams go by hashes of 56 bits: of a billion, about seven pairs share one.
+HASH_BITS = 56
+_SPARE = np.uint64(64 - HASH_BITS)
 # Each document is of one kind: background or target, first or second fold.
 KINDS = 4
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kinds = batch.column(1).to_numpy(zero_copy_only=False)
-        words, kind = [], []
-        for start, texts in text_blocks(batch.column(2)):
-            own, counts = word_hashes(texts)
-            words.append(own)
-            kind.append(np.repeat(kinds[start:start + len(texts)], counts))
-        if words:
-            found, at = np.unique(np.concatenate(words), return_inverse=True)
-            counts = np.bincount(at * KINDS + np.concatenate(kind), minlength=len(found) * KINDS).reshape(-1, KINDS)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, counts.T)],
-                                             names=["word", *[f"n{k}" for k in range(KINDS)]])
+        for _, texts in text_blocks(batch.column(0)):
+            found, counts = np.unique(word_hashes(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-class Vocabulary:
-    """Word numbers, and how often each kind of document holds each word."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress numbers, with their first bytes together, then their second ones and so on."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.counts = np.vstack([totals - counts.sum(axis=0), counts[order]]).astype(np.float64)
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(words), np.uint64)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at + 1, 0).astype(np.uint64)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+def _keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of a group's bigrams and words in order, and where among
+    them each bigram stands, followed by where each word does."""
+    before = np.concatenate([words[:0], [np.uint64(0)], words[:-1]])[:len(words)]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+    return np.unique(np.concatenate([mix(before * np.uint64(0x9E3779B97F4A7C15) + words) >> _SPARE, words]), return_inverse=True)
 
 
-def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+_DEALT = {"part": pa.int32(), "docs": pa.int64(), "about": pa.binary(), "words": pa.binary(), "numbers": pa.binary(), "totals": pa.binary()}
+_DEALT_SCHEMA = "part int, docs long, about binary, words binary, numbers binary, totals binary"
 
 
-_DEALT = "part int, docs long, about binary, codes binary, owners binary"
+def _encode(group: int, parts: int, ids: np.ndarray, kinds: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+    """A group's own row (part below 0) with its documents as word numbers, and a
+    row for every part with the hashes that fall into it and their counts by kind."""
+    keys, at = _keys(words, lengths)
+    kind = np.repeat(kinds, lengths)
+    counts = np.bincount(at * KINDS + np.concatenate([kind, kind]), minlength=len(keys) * KINDS).astype(np.uint32).reshape(-1, KINDS)
+    totals = np.bincount(kind, minlength=KINDS).astype(np.int64).tobytes()
+    known, numbers = np.unique(words, return_inverse=True)
+    rows = [(-1 - ((group >> 32) + group) % parts, group, np.concatenate([ids, kinds, lengths]).tobytes(), _pack(np.diff(known, prepend=np.uint64(0))),
+             _pack(numbers.astype(np.uint32)), None)]
+    cuts = np.searchsorted(keys, np.array([(p << HASH_BITS) // parts for p in range(1, parts)], np.uint64))
+    # Every part hears of every group, so that each knows the words of the whole corpus by kind.
+    for part, (own, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
+        rows.append((part, group, None, _pack(np.diff(own, prepend=np.uint64(0))), _pack(n.ravel()), totals))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), _DEALT.values())], names=list(_DEALT))
 
 
-def _deal(vocabulary: Vocabulary, parts: int):
-    """Per group of documents: its ids and word counts, and for each part the
-    group's bigrams in it with the documents they stand in."""
+def _deal(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = TaskContext.get().partitionId() << 32
-        for big in batches:
-            for batch in (big.slice(i, GROUP_DOCS) for i in range(0, big.num_rows, GROUP_DOCS)):
-                kinds = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
-                keys, lengths = [], np.zeros(batch.num_rows, np.int64)
-                for start, texts in text_blocks(batch.column(2)):
-                    words, counts = word_hashes(texts)
-                    lengths[start:start + len(texts)] = counts
-                    numbers = vocabulary.numbers(words)
-                    before = np.concatenate([[START], numbers[:-1]]).astype(np.uint64)
-                    before[(np.cumsum(counts) - counts)[counts > 0]] = START
-                    codes = (before << np.uint64(16)) | numbers
-                    doc = np.repeat(np.arange(start, start + len(texts), dtype=np.uint64), counts)
-                    keys.append((mix(codes) % np.uint64(parts) << (DOC_BITS + CODE_BITS)) | (codes << DOC_BITS) | doc)
-                keys = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
-                part = (keys >> (DOC_BITS + CODE_BITS)).astype(np.int64)
-                found, begins = np.unique(part, return_index=True)
-                codes = (keys >> DOC_BITS).astype(np.uint32)
-                owners = (keys & np.uint64(GROUP_DOCS - 1)).astype(np.uint16)
-                ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-                rows = [(-1 - int(group % parts), group, ids.tobytes() + lengths.tobytes(), b"", b"")]
-                for p, own_codes, own_docs in zip(found, np.split(codes, begins[1:]), np.split(owners, begins[1:])):
-                    rows.append((int(p), group, kinds.tobytes(), _planes(own_codes), _planes(own_docs)))
-                kinds_of = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds_of)],
-                                                 names=[c.split()[0] for c in _DEALT.split(", ")])
-                group += 1
+        group, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            ids, kinds = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            for start, texts in text_blocks(batch.column(2)):
+                words, lengths = word_hashes(texts)
+                own = slice(start, start + len(texts))
+                held.append((ids[own], kinds[own], lengths.astype(np.int64), words >> _SPARE))
+                size += len(words)
+                if size >= GROUP_WORDS:
+                    yield _encode(group, parts, *map(np.concatenate, zip(*held)))
+                    group, held, size = group + 1, [], 0
+        if held:
+            yield _encode(group, parts, *map(np.concatenate, zip(*held)))
     return run
 
 
-def _losses(vocabulary: Vocabulary):
-    """For one part: what its bigrams add to the losses of every group's documents.
+def _add_up(table: pa.Table) -> pa.Table:
+    """For one part: the counts of every group's hashes over the whole corpus."""
+    if table["part"][0].as_py() < 0:
+        return table
+    keys = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["words"]]
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([_unpack(x.as_py(), np.uint32).reshape(-1, KINDS) for x in table["numbers"]])
+    sums = np.stack([np.bincount(at, weights=n, minlength=len(found)) for n in counts.T], axis=1).astype(np.uint64)
+    totals = sum(np.frombuffer(x.as_py(), np.int64) for x in table["totals"]).tobytes()
+    finished = [_pack(sums[own].ravel()) for own in np.split(at, np.cumsum([len(k) for k in keys])[:-1])]
+    nothing = [None] * len(table)
+    return pa.table([table["part"], table["docs"], *[pa.array(c, pa.binary()) for c in (nothing, nothing, finished, [totals] * len(table))]],
+                    names=list(_DEALT))
+
+
+def _score(vocabulary: int):
+    """One group's documents with their losses.
 
     A document is scored by models that were counted on the other fold, so it never predicts itself."""
-    counts = vocabulary.counts
-    totals = counts.sum(axis=0)
-    share = (counts + 1) / (totals + len(counts))
-    # A text's start is the context of its first word and follows no word.
-    contexts = np.vstack([counts, np.zeros((START + 1 - len(counts), KINDS))])
-
     def run(table: pa.Table) -> pa.Table:
-        if table["part"][0].as_py() < 0:
-            return table.select(["docs", "about"]).append_column("losses", pa.array([None] * len(table), pa.binary()))
-        kinds = [np.frombuffer(x.as_py(), np.uint8) for x in table["about"]]
-        codes = [_numbers(x.as_py(), np.uint32) for x in table["codes"]]
-        owners = [_numbers(x.as_py(), np.uint16) for x in table["owners"]]
-        kind = np.concatenate([k[o] for k, o in zip(kinds, owners)])
-        found, at = np.unique(np.concatenate(codes), return_inverse=True)
-        seen = np.bincount(at * KINDS + kind, minlength=len(found) * KINDS).reshape(-1, KINDS)
-        before, word = found >> np.uint32(16), found & np.uint32(0xFFFF)
-        loss = -np.log((seen + BACKOFF * share[word]) / (contexts[before] + BACKOFF))
-        out, start = [], 0
-        for own_kinds, own in zip(kinds, owners):
-            end = start + len(own)
-            other = 1 - (kind[start:end] & 1)
-            sums = [np.bincount(own, weights=loss[at[start:end], 2 * target + other], minlength=len(own_kinds)) for target in (1, 0)]
-            out.append(np.concatenate(sums).astype(np.float32).tobytes())
-            start = end
-        return pa.table({"docs": table["docs"], "about": pa.array([None] * len(out), pa.binary()), "losses": pa.array(out, pa.binary())})
+        own, *parts = table.sort_by("part").to_pylist()
+        ids, kinds, lengths = np.frombuffer(own["about"], np.int64).reshape(3, -1)
+        words = np.cumsum(_unpack(own["words"], np.uint64), dtype=np.uint64)[_unpack(own["numbers"], np.uint32)]
+        _, at = _keys(words, lengths)
+        counts = np.concatenate([_unpack(p["numbers"], np.uint64) for p in parts]).astype(np.float64)
+        totals = np.frombuffer(parts[0]["totals"], np.int64)
+        pair, word = at[:len(words)] * KINDS, at[len(words):] * KINDS
+        doc = np.repeat(np.arange(len(ids)), lengths)
+        first = (np.cumsum(lengths) - lengths)[lengths > 0]
+        losses = []
+        for target in (1, 0):
+            kind = (2 * target + 1 - (kinds & 1))[doc]
+            seen = counts[word + kind]
+            # A text's start is the context of its first word and follows no word.
+            context = np.roll(seen, 1)
+            context[first] = 0
+            share = (seen + 1) / (totals[kind] + vocabulary + 1)
+            loss = np.log(context + BACKOFF) - np.log(counts[pair + kind] + BACKOFF * share)
+            losses.append(np.bincount(doc, weights=loss, minlength=len(ids)))
+        with np.errstate(invalid="ignore", divide="ignore"):
+            target, background = np.array(losses) / lengths
+        empty = lengths == 0
+        return pa.table({"doc_id": pa.array(ids), "n_words": pa.array(lengths), "target_loss": pa.array(target, mask=empty),
+                         "background_loss": pa.array(background, mask=empty), "difference": pa.array(target - background, mask=empty)})
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """One group's documents with their losses over all parts."""
-    about = np.frombuffer(next(x.as_py() for x in table["about"] if x.is_valid), np.int64)
-    ids, lengths = about[:len(about) // 2], about[len(about) // 2:]
-    losses = np.zeros((2, len(ids)))
-    for x in table["losses"]:
-        if x.is_valid:
-            losses += np.frombuffer(x.as_py(), np.float32).reshape(2, -1)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        target, background = losses / lengths
-    empty = lengths == 0
-    return pa.table({"doc_id": pa.array(ids), "n_words": pa.array(lengths), "target_loss": pa.array(target, mask=empty),
-                     "background_loss": pa.array(background, mask=empty), "difference": pa.array(target - background, mask=empty)})
-
-
 def score_documents(docs: DataFrame, id_col: str, text_col: str, target_col: str) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss``
     (nats a word) and their ``difference``, null for texts without words.
 
     ``target_col`` is true for the documents that set the target; null counts as
-    false. Words are as in ``credence.llm.words``. Equal texts fall into one fold,
-    so copies don't vouch for each other. Rows with a null id are left out; rows
-    that repeat an id come back once each."""
+    false. Words are as in ``credence.llm.words``; all of them are counted. Equal
+    texts fall into one fold, so copies don't vouch for each other. Rows with a
+    null id are left out; rows that repeat an id come back once each."""
     ship_package(docs.sparkSession)
+    docs = docs.where(F.col(id_col).isNotNull())
+    # Without the target column here, a join that only adds it is not run for this count.
+    words = docs.select(F.col(text_col).cast("string")).mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary, tokens = words.agg(F.count(F.lit(1)), F.sum("n")).first()
+    parts = max(1, math.ceil((tokens or 0) / TOKENS_PER_PART))
     kind = F.when(F.col(target_col), 2).otherwise(0) + F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int")
-    source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), kind.alias("kind"), F.col(text_col).cast("string").alias("text"))
-    numbers = [f"n{k}" for k in range(KINDS)]
-    words = (source.mapInArrow(_count_words, "word long, " + ", ".join(f"{n} long" for n in numbers))
-             .groupBy("word").agg(*[F.sum(n).alias(n) for n in numbers]).checkpoint())
-    totals = np.array([x or 0 for x in words.agg(*[F.sum(n) for n in numbers]).first()])
-    top = words.orderBy((sum(map(F.col, numbers[1:]), F.col("n0"))).desc(), "word").limit(VOCABULARY).toArrow()
-    vocabulary = Vocabulary(np.array(top["word"], dtype=np.int64).view(np.uint64), np.stack([np.array(top[n], dtype=np.int64) for n in numbers], axis=1), totals)
-    parts = min(1 << 18, max(1, math.ceil(totals.sum() / TOKENS_PER_PART)))
-    dealt = source.mapInArrow(_deal(vocabulary, parts), _DEALT)
-    losses = dealt.groupBy("part").applyInArrow(_losses(vocabulary), "docs long, about binary, losses binary")
-    return losses.groupBy("docs").applyInArrow(
-        _add_up, "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+    source = docs.select(F.col(id_col).cast("long").alias("id"), kind.alias("kind"), F.col(text_col).cast("string").alias("text"))
+    counted = source.mapInArrow(_deal(parts), _DEALT_SCHEMA).groupBy("part").applyInArrow(_add_up, _DEALT_SCHEMA)
+    return counted.groupBy("docs").applyInArrow(
+        _score(vocabulary), "doc_id long, n_words long, target_loss double, background_loss double, difference double")

@@ -53,5 +53,15 @@ def test_losses_equal_plain_counting(spark, monkeypatch):
     assert max(got[i].difference for i in unlabelled if i % 3 == 0) < min(got[i].difference for i in unlabelled if i % 3)
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    rare = [f"r{i}" for i in range(70_000)]
+    rows = [(i, " ".join(rare[i % 70 * 1000:][:1000]) + f" end{i}", i % 70 < 20) for i in range(140)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(3)
+    folds = {r.doc_id: r.fold for r in df.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold")).collect()}
+    got = {r.doc_id: (r.target_loss, r.background_loss) for r in domain_score.score_documents(df, "doc_id", "text", "wanted").collect()}
+    expected = plain(rows, folds)
+    assert all(got[i] == pytest.approx(expected[i], rel=1e-4) for i in expected)
+
+
 def test_empty_table(spark):
     assert domain_score.score_documents(spark.createDataFrame([], "doc_id long, text string, wanted boolean"), "doc_id", "text", "wanted").count() == 0
