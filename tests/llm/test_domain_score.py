@@ -63,5 +63,11 @@ def test_rare_words_keep_their_own_counts(spark):
     assert all(got[i] == pytest.approx(expected[i], rel=1e-4) for i in expected)
 
 
+def test_a_repeated_bigram_weighs_one_entry_a_group(spark):
+    df = spark.createDataFrame([(i, 0, "again " * 5000) for i in range(100)], "id long, kind int, text string").coalesce(1)
+    dealt = df.mapInArrow(domain_score._deal(4), domain_score._DEALT_SCHEMA).where("part >= 0")
+    assert dealt.agg(F.sum(F.length("words") + F.length("numbers"))).first()[0] < 1000
+
+
 def test_empty_table(spark):
     assert domain_score.score_documents(spark.createDataFrame([], "doc_id long, text string, wanted boolean"), "doc_id", "text", "wanted").count() == 0
