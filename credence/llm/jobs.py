@@ -92,8 +92,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_target_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much more each document reads like those labelled as good than like the others."""
-    good = _table(spark, base_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    """How much more each document reads like those labelled as good and not toxic than like the others."""
+    good = _table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
     docs = _table(spark, base_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return score_documents(docs, "doc_id", "text", "good")
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credence.llm import domain_score
+from credence.llm.jobs import document_target_scores
 
 
 def plain(rows, folds):
@@ -69,5 +70,18 @@ def test_a_repeated_bigram_weighs_one_entry_a_group(spark):
     assert dealt.agg(F.sum(F.length("words") + F.length("numbers"))).first()[0] < 1000
 
 
+def test_toxic_documents_are_background(spark, tmp_path):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=20))) for i in range(40)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 > 0), int(i % 3 == 0)) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    wanted = docs.withColumn("wanted", F.expr("doc_id < 30 AND doc_id % 4 > 0 AND doc_id % 3 > 0"))
+    losses = lambda scores: {r.doc_id: pytest.approx((r.target_loss, r.background_loss)) for r in scores.collect()}
+    expected = losses(domain_score.score_documents(wanted, "doc_id", "text", "wanted"))
+    got = {r.doc_id: (r.target_loss, r.background_loss) for r in document_target_scores(spark, str(tmp_path)).collect()}
+    assert got == expected
+
+
 def test_empty_table(spark):
     assert domain_score.score_documents(spark.createDataFrame([], "doc_id long, text string, wanted boolean"), "doc_id", "text", "wanted").count() == 0
