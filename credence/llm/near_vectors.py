@@ -8,6 +8,7 @@ their original values.
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -22,6 +23,10 @@ SAMPLE_ROWS = 20_000
 CODE_AXES = 128
 # The share of links right at the threshold that all tables together may miss.
 MISSED = 1e-3
+# Vectors that the plan is measured on, and the most tables that it may have.
+PLAN_ROWS, MOST_TABLES = 2000, 1 << 14
+# Copying a vector into a bucket takes as long as about so many comparisons.
+COPY_COST = 250
 BLOCK_ROWS = 2048
 ROWS_PER_TASK = 50_000
 
@@ -41,12 +46,39 @@ def learn_rotation(sample: np.ndarray, seed: int, steps: int = 30) -> np.ndarray
     return directions @ turn
 
 
-def plan_tables(rows: int, axes: int, threshold: float) -> tuple[int, int]:
-    """Bits a table and number of tables. A few rows share a bucket by chance;
-    two vectors at the threshold agree in a bit with 1 - angle / pi."""
-    bits = max(2, min(axes, 48, math.ceil(math.log2(max(rows, 2))) - 4))
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED) / math.log(1 - agree)) if agree < 1 else 1
+def plan_tables(sample: np.ndarray, rows: int, threshold: float) -> tuple[np.ndarray, int, int]:
+    """The centre whose sides the bits tell, bits a table and number of tables.
+
+    Two vectors agree in a bit with 1 - angle / pi, seen from the centre. For
+    vectors with a common direction, a centre near their mean keeps buckets
+    small but widens the angle of a link, which takes more tables. The plan is the cheapest
+    that misses at most MISSED of the links right at the threshold, as measured on
+    sampled vectors, each with a made neighbour at that cosine."""
+    rng = np.random.default_rng(0)
+    own, other = (sample[rng.permutation(len(sample))[:PLAN_ROWS]] for _ in range(2))
+    mean = sample.mean(axis=0)
+    aside = other - mean + rng.normal(size=own.shape) * 1e-6
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    near = threshold * own + math.sqrt(max(0.0, 1 - threshold ** 2)) * aside
+    most = max(2, min(sample.shape[1], CODE_AXES, 48, math.ceil(math.log2(max(rows, 2))) - 4))
+    plans = []
+    for part in (0.0, 0.25, 0.5, 0.75, 1.0):
+        linked, any_two = (_agreement(own - part * mean, x - part * mean) for x in (near, other))
+        for bits in range(2, most + 1):
+            unseen = 1 - linked ** bits
+            enough = lambda tables: (unseen ** tables).mean() <= MISSED
+            if enough(MOST_TABLES):
+                tables = bisect.bisect_left(range(1, MOST_TABLES), True, key=enough) + 1
+                plans.append((tables * (COPY_COST + tables + rows * (any_two ** bits).mean()), part, bits, tables))
+    _, part, bits, tables = min(plans)
+    return part * mean, bits, tables
+
+
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The chance that two vectors lie on the same side of a random plane, row by row."""
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return 1 - np.arccos(np.clip((a * b).sum(axis=1) / np.maximum(lengths, 1e-12), -1, 1)) / math.pi
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -170,10 +202,9 @@ def _links(classes: DataFrame, total: int, width: int, threshold: float) -> Data
     drawn = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(1_000_000)) <= int(1_000_000 * min(1.0, SAMPLE_ROWS / total)))
     sample = drawn.select("vector").toArrow()["vector"]
     sample = _matrix(sample, width) if len(sample) else np.zeros((1, width))
-    centre = sample.mean(axis=0)
-    bits, tables = plan_tables(total, min(width, CODE_AXES), threshold)
+    centre, bits, tables = plan_tables(sample, total, threshold)
     per_rotation = min(width, CODE_AXES)
-    rotations = [learn_rotation(sample - centre, seed) for seed in range(math.ceil(bits * tables / per_rotation))]
+    rotations = [learn_rotation(sample - sample.mean(axis=0), seed) for seed in range(math.ceil(bits * tables / per_rotation))]
     keyed = classes.select("class_id", "vector").mapInArrow(_keys(width, centre, rotations, bits, tables), "class_id long, keys array<long>").checkpoint()
     places = keyed.select("class_id", F.posexplode("keys").alias("table", "key")).select(
         "class_id", (F.shiftleft(F.col("table").cast("long"), TABLE_SHIFT) + F.col("key")).alias("place"))

@@ -44,6 +44,19 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert sum(got[i][1] == expected[i][1] for i in got) >= 0.995 * len(got)
 
 
+def test_links_are_found_among_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = unit(rng.normal(size=64))
+    base = unit(unit(rng.normal(size=(4000, 64))) * 0.5 + common * 0.87)
+    aside = rng.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    near = base * 0.951 + aside * np.sqrt(1 - 0.951 ** 2)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)).collect()
+    assert sum(r.n_links > 0 for r in got) >= 0.995 * len(rows)
+
+
 def test_small_and_odd_tables(spark):
     schema = "vec_id long, embedding array<float>, links int"
     run = lambda rows: sorted((str(r.vec_id), r.n_links, str(r.component_id), r.kept)
