@@ -62,14 +62,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_text_model(rows: DataFrame, text_col: str, language_col: str, max_rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
-    """Log-probability of every trigram by language, from about ``max_rows``
-    labelled rows at most, drawn by a hash of their text. Only these counts, no
-    texts, reach the Spark driver: ``GRAMS`` numbers a language."""
+    """Log-probability of every trigram by language, from all labelled rows of a
+    language or, where it has more, about ``max_rows`` of them, drawn by a hash of
+    their text. Only these counts, no texts, reach the Spark driver: ``GRAMS``
+    numbers a language."""
     ship_package(rows.sparkSession)
     labelled = rows.select(F.lower(F.trim(language_col)).alias("language"), F.col(text_col).alias("text")).where(
         "language != '' AND text IS NOT NULL")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    frequent = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_rows).collect()
+    drawn = labelled
+    if frequent:
+        shares = F.create_map(*[F.lit(x) for row in frequent for x in (row.language, max_rows / row.n)])
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
+        drawn = labelled.where(place < F.coalesce(F.try_element_at(shares, "language"), F.lit(1.0)))
     counts = drawn.mapInArrow(_count_grams, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     language, gram, n = (np.array(table[c]) for c in ("language", "gram", "n"))

@@ -37,6 +37,13 @@ def test_languages_of_held_out_texts(spark):
     assert empty.count() == 0
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    rng = random.Random(6)
+    rows = [(speak(rng, "en", 20), "en") for _ in range(3000)] + [(speak(rng, "fr", 20), "fr")]
+    model = train_text_model(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", max_rows=10)
+    assert sorted(model) == ["en", "fr"]
+
+
 def test_source_evidence_settles_ambiguous_texts(spark):
     rng = random.Random(2)
     known = spark.createDataFrame([(speak(rng, l, 50), l) for l in SAMPLES for _ in range(60)], "text string, lang string")
