@@ -28,7 +28,8 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or unlike all labelled text."""
+    """Drop documents without a recognisable language: no letters, or unlike all
+    labelled text. If no text is labelled, only those without letters go."""
     model = train_text_model(docs, "text", "lang")
     return _without(docs, identify_languages(docs, model, "doc_id", "text", declared_col="lang", host_col="source"))
 

@@ -136,7 +136,10 @@ def identify_languages(rows: DataFrame, model: dict[str, np.ndarray], id_col: st
 
     Undetermined are rows without a letter and rows that look like no known
     language. Missing evidence, null or in an unknown language, counts for
-    nothing. One row comes back for each given one, repeated or not."""
+    nothing. One row comes back for each given one, repeated or not.
+
+    With an empty model every language is undetermined, and only rows without a
+    letter are not kept."""
     spark = rows.sparkSession
     ship_package(spark)
     work_dir(spark)
@@ -155,8 +158,8 @@ def identify_languages(rows: DataFrame, model: dict[str, np.ndarray], id_col: st
     top = F.array_max("evidence")
     total = F.aggregate(F.transform("evidence", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, x: a + x)
     language = F.when(F.col("letters"), F.array(*[F.lit(n) for n in names])[_best()]).otherwise(F.lit(UNDETERMINED))
-    return (fused.select(F.col("id").alias(id_col), language.alias("language"), F.when(F.col("letters"), 1 / total).otherwise(0.0).alias("confidence"))
-            .withColumn("kept", F.col("language") != UNDETERMINED))
+    return fused.select(F.col("id").alias(id_col), language.alias("language"), F.when(F.col("letters"), 1 / total).otherwise(0.0).alias("confidence"),
+                        (language != UNDETERMINED if model else F.col("letters")).alias("kept"))
 
 
 def _best() -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from credence.llm.chats import render_chats
 from credence.llm.decontaminate import find_leaks, remove_leaks
 from credence.llm.language import address_language, identify_languages, markup_language, train_text_model
@@ -44,6 +45,12 @@ def test_rare_languages_stay_in_the_model(spark):
     assert sorted(model) == ["en", "fr"]
 
 
+def test_documents_stay_if_none_has_a_language_label(spark):
+    docs = spark.createDataFrame([(1, "the which there", None, "a"), (2, " 12,5 !", None, "a"), (3, "der die und", " ", None), (4, None, None, None)],
+                                 "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in known_languages(spark, docs, "").collect()) == [1, 3]
+
+
 def test_source_evidence_settles_ambiguous_texts(spark):
     rng = random.Random(2)
     known = spark.createDataFrame([(speak(rng, l, 50), l) for l in SAMPLES for _ in range(60)], "text string, lang string")
