@@ -15,7 +15,10 @@ from credence.llm.language import identify_languages, markup_language, train_tex
 from credence.llm.near_text import near_duplicates
 from credence.llm.near_vectors import near_duplicate_vectors
 from credence.llm.packing import pack_documents
+from credence.llm.phrases import mine_phrases
 from credence.llm.repeated_lines import remove_repeated_lines
+from credence.llm.resampling import draw_documents
+from credence.llm.secret_spans import FORMS, find_secrets
 from credence.llm.shards import assign_shards, rendezvous_shard
 from credence.llm.warc import archive_pages, read_warc
 from credence.session import job_dir
@@ -106,3 +109,22 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_warc(spark, path).select(
         number("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where documents hold credentials, by known forms and by their randomness."""
+    found = find_secrets(_table(spark, base_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, FORMS), F.sha2(written("known"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn such that their words resemble the benchmark's."""
+    drawn = draw_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -6,7 +6,7 @@ A word is a run of bytes other than ASCII white space; A-Z count as a-z.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,16 +40,28 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the stretches of ``data`` between given starts and ends;
+    equal bytes hash alike wherever they stand."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
+    inverse = _power(_INVERSE, len(data) + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_spans(data: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that the table ``space`` doesn't mark."""
+    solid = np.zeros(len(data) + 2, dtype=bool)
+    solid[1:-1] = ~space[data]
+    edges = np.flatnonzero(solid[1:] != solid[:-1])
+    return edges[::2], edges[1::2]
+
+
 def _hash_block(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start offset of every word in a block of bytes."""
     data = np.frombuffer(block, dtype=np.uint8)
-    solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts]), starts
+    starts, ends = word_spans(data)
+    return span_hasher(data)(starts, ends), starts
 
 
 def _blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
