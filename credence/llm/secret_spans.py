@@ -121,8 +121,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and ``known`` (those of them in one of the known ``FORMS``).
 
     Starts and ends count characters, ends are exclusive. Spans of kind
-    ``random`` are tokens of 20 characters or more that look generated and don't
-    overlap a known form; about ``false_share`` of them may be ordinary. Null and empty
+    ``random`` are tokens of 20 characters or more, with digits or letters of both
+    cases, that look generated and don't overlap a known form; about ``false_share`` of them may be ordinary. Null and empty
     texts have no spans; rows with null or repeated ids come back one by one."""
     work_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -132,7 +132,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = F.concat(*[F.transform(kind, _placed(place, kind)) for place, kind in enumerate(FORMS)])
     rows = _once(rows.drop("text"), known=F.array_sort(known))
     alphabets = F.array(*[F.lit(a) for a in ALPHABETS])
-    tested = F.transform("random", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.length(x["value"]).alias("n"),
+    mixed = lambda x: x["value"].rlike("[0-9]|[a-z].*[A-Z]|[A-Z].*[a-z]")
+    tested = F.transform(F.filter("random", mixed), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.length(x["value"]).alias("n"),
                                                       _alphabet(x["value"]).alias("alphabet"), x["value"].alias("value")))
     rows = _once(rows, tested=tested)
     judged = F.transform("tested", lambda x: F.struct(

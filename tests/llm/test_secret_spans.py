@@ -34,7 +34,7 @@ def test_generated_tokens_are_told_from_ordinary_ones(spark):
     rng = random.Random(4)
     keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(300)]
     parts = ["user", "settings", "home", "archive", "download", "images", "report", "final", "version", "library"]
-    paths = ["/".join(rng.choices(parts, k=5)) for _ in range(300)] + ["-" * 40, "0123456789" * 4, "ab" * 20]
+    paths = ["/".join(rng.choices(parts, k=5)) for _ in range(300)] + ["donaudampfschifffahrt", "-" * 40, "0123456789" * 4, "ab" * 20]
     docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(keys + paths)], "doc_id long, text string")
     hit = {r.doc_id for r in secret_spans.find_secrets(docs).where(F.size("spans") > 0).collect()}
     assert len([i for i in hit if i < 300]) >= 255
