@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.llm.words import text_slices
 from credence.session import ship_package, work_dir
 
 BUCKETS = 10_000
@@ -24,15 +25,6 @@ BLOCK_BYTES = 4 << 20
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of texts of about BLOCK_BYTES each, and where they start."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    block = ends // BLOCK_BYTES
-    starts = np.flatnonzero(np.diff(block, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield int(start), texts.slice(int(start), int(end - start))
-
-
 def hashed_features(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket and text number of every run of 1 to ``longest`` words, and the number of words per text."""
     lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), _BETWEEN)
@@ -59,7 +51,7 @@ def _count(longest: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for _, texts in _slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0), BLOCK_BYTES):
                 total += np.bincount(hashed_features(texts, longest, buckets)[0], minlength=buckets)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
@@ -77,7 +69,7 @@ def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
 def _weigh(gains: np.ndarray, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in _slices(batch.column(1)):
+            for start, texts in text_slices(batch.column(1), BLOCK_BYTES):
                 bucket, text, words = hashed_features(texts, longest, len(gains))
                 features = np.bincount(text, minlength=len(texts))
                 sums = np.bincount(text, weights=gains[bucket], minlength=len(texts)).astype(np.int64)

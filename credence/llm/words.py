@@ -10,8 +10,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BLOCK_TEXTS = 4096
 _TEXT_BITS, _HASH_BITS = np.uint64(12), np.uint64(52)
 _BASE = 0x9E3779B97F4A7C13
@@ -122,3 +123,11 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[
         held += len(data)
     if block:
         yield start, block
+
+
+def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about ``size`` bytes each, without copying them, and where they start."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield start, texts.slice(start, end - start)
