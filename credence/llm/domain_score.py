@@ -6,8 +6,8 @@ documents for selection: below 0, the target model predicts it better.
 
 Documents are encoded in groups. A group counts each of its words and bigrams
 once and deals these counts to parts by hash. One task adds up a part over the
-whole corpus and hands every group the finished counts of what it holds, from
-which the group scores its documents. So no model has to fit into one machine,
+whole corpus and tells every group what all others count of the same words and bigrams,
+from which the group scores its documents. So no model has to fit into one machine,
 and a frequent bigram weighs one entry a group, however often it occurs.
 """
 
@@ -38,10 +38,16 @@ KINDS = 4
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs and, without a word, how many words each kind has."""
     for batch in batches:
-        for _, texts in text_blocks(batch.column(0)):
-            found, counts = np.unique(word_hashes(texts)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        kinds = batch.column(0).to_numpy()
+        for start, texts in text_blocks(batch.column(1)):
+            words, lengths = word_hashes(texts)
+            found, counts = np.unique(words, return_counts=True)
+            own = np.bincount(kinds[start:start + len(texts)], weights=lengths, minlength=KINDS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([pa.array(found.view(np.int64)), pa.nulls(KINDS, pa.int64())]),
+                 pa.array([-1] * len(found) + [*range(KINDS)], pa.int32()), pa.array(np.concatenate([counts, own]))], names=["word", "kind", "n"])
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -63,24 +69,27 @@ def _keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.unique(np.concatenate([mix(before * np.uint64(0x9E3779B97F4A7C15) + words) >> _SPARE, words]), return_inverse=True)
 
 
-_DEALT = {"part": pa.int32(), "docs": pa.int64(), "about": pa.binary(), "words": pa.binary(), "numbers": pa.binary(), "totals": pa.binary()}
-_DEALT_SCHEMA = "part int, docs long, about binary, words binary, numbers binary, totals binary"
+_DEALT = {"part": pa.int32(), "docs": pa.int64(), "about": pa.binary(), "words": pa.binary(), "numbers": pa.binary()}
+_DEALT_SCHEMA = "part int, docs long, about binary, words binary, numbers binary"
+
+
+def _own_counts(keys: int, at: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """How often a group holds each of its hashes, by kind."""
+    return np.bincount(at * KINDS + np.concatenate([kind, kind]), minlength=keys * KINDS).reshape(-1, KINDS)
 
 
 def _encode(group: int, parts: int, ids: np.ndarray, kinds: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
     """A group's own row (part below 0) with its documents as word numbers, and a
-    row for every part with the hashes that fall into it and their counts by kind."""
+    row for each part that any of its hashes fall into, with these and their counts by kind."""
     keys, at = _keys(words, lengths)
-    kind = np.repeat(kinds, lengths)
-    counts = np.bincount(at * KINDS + np.concatenate([kind, kind]), minlength=len(keys) * KINDS).astype(np.uint32).reshape(-1, KINDS)
-    totals = np.bincount(kind, minlength=KINDS).astype(np.int64).tobytes()
+    counts = _own_counts(len(keys), at, np.repeat(kinds, lengths)).astype(np.uint32)
     known, numbers = np.unique(words, return_inverse=True)
     rows = [(-1 - ((group >> 32) + group) % parts, group, np.concatenate([ids, kinds, lengths]).tobytes(), _pack(np.diff(known, prepend=np.uint64(0))),
-             _pack(numbers.astype(np.uint32)), None)]
+             _pack(numbers.astype(np.uint32)))]
     cuts = np.searchsorted(keys, np.array([(p << HASH_BITS) // parts for p in range(1, parts)], np.uint64))
-    # Every part hears of every group, so that each knows the words of the whole corpus by kind.
     for part, (own, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
-        rows.append((part, group, None, _pack(np.diff(own, prepend=np.uint64(0))), _pack(n.ravel()), totals))
+        if len(own):
+            rows.append((part, group, None, _pack(np.diff(own, prepend=np.uint64(0))), _pack(n.ravel())))
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), _DEALT.values())], names=list(_DEALT))
 
 
@@ -103,21 +112,22 @@ def _deal(parts: int):
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """For one part: the counts of every group's hashes over the whole corpus."""
+    """For one part: how often all other groups hold each group's hashes. That is
+    nothing for most bigrams, and so takes little room."""
     if table["part"][0].as_py() < 0:
         return table
     keys = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table["words"]]
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpack(x.as_py(), np.uint32).reshape(-1, KINDS) for x in table["numbers"]])
+    counts = np.concatenate([_unpack(x.as_py(), np.uint32).reshape(-1, KINDS) for x in table["numbers"]]).astype(np.uint64)
     sums = np.stack([np.bincount(at, weights=n, minlength=len(found)) for n in counts.T], axis=1).astype(np.uint64)
-    totals = sum(np.frombuffer(x.as_py(), np.int64) for x in table["totals"]).tobytes()
-    finished = [_pack(sums[own].ravel()) for own in np.split(at, np.cumsum([len(k) for k in keys])[:-1])]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    others = [_pack((sums[own] - n).ravel()) for own, n in zip(np.split(at, ends), np.split(counts, ends))]
     nothing = [None] * len(table)
-    return pa.table([table["part"], table["docs"], *[pa.array(c, pa.binary()) for c in (nothing, nothing, finished, [totals] * len(table))]],
+    return pa.table([table["part"], table["docs"], *[pa.array(c, pa.binary()) for c in (nothing, nothing, others)]],
                     names=list(_DEALT))
 
 
-def _score(vocabulary: int):
+def _score(vocabulary: int, totals: np.ndarray):
     """One group's documents with their losses.
 
     A document is scored by models that were counted on the other fold, so it never predicts itself."""
@@ -125,9 +135,9 @@ def _score(vocabulary: int):
         own, *parts = table.sort_by("part").to_pylist()
         ids, kinds, lengths = np.frombuffer(own["about"], np.int64).reshape(3, -1)
         words = np.cumsum(_unpack(own["words"], np.uint64), dtype=np.uint64)[_unpack(own["numbers"], np.uint32)]
-        _, at = _keys(words, lengths)
-        counts = np.concatenate([_unpack(p["numbers"], np.uint64) for p in parts]).astype(np.float64)
-        totals = np.frombuffer(parts[0]["totals"], np.int64)
+        keys, at = _keys(words, lengths)
+        others = np.concatenate([np.zeros(0, np.uint64), *[_unpack(p["numbers"], np.uint64) for p in parts]])
+        counts = others.astype(np.float64) + _own_counts(len(keys), at, np.repeat(kinds, lengths)).ravel()
         pair, word = at[:len(words)] * KINDS, at[len(words):] * KINDS
         doc = np.repeat(np.arange(len(ids)), lengths)
         first = (np.cumsum(lengths) - lengths)[lengths > 0]
@@ -159,12 +169,11 @@ def score_documents(docs: DataFrame, id_col: str, text_col: str, target_col: str
     null id are left out; rows that repeat an id come back once each."""
     ship_package(docs.sparkSession)
     docs = docs.where(F.col(id_col).isNotNull())
-    # Without the target column here, a join that only adds it is not run for this count.
-    words = docs.select(F.col(text_col).cast("string")).mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary, tokens = words.agg(F.count(F.lit(1)), F.sum("n")).first()
-    parts = max(1, math.ceil((tokens or 0) / TOKENS_PER_PART))
     kind = F.when(F.col(target_col), 2).otherwise(0) + F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int")
     source = docs.select(F.col(id_col).cast("long").alias("id"), kind.alias("kind"), F.col(text_col).cast("string").alias("text"))
+    words = source.select("kind", "text").mapInArrow(_count_words, "word long, kind int, n long").groupBy("word", "kind").agg(F.sum("n").alias("n"))
+    vocabulary, *totals = words.agg(F.count("word"), *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)) for k in range(KINDS)]).first()
+    parts = max(1, math.ceil(sum(totals) / TOKENS_PER_PART))
     counted = source.mapInArrow(_deal(parts), _DEALT_SCHEMA).groupBy("part").applyInArrow(_add_up, _DEALT_SCHEMA)
     return counted.groupBy("docs").applyInArrow(
-        _score(vocabulary), "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+        _score(vocabulary, np.array(totals)), "doc_id long, n_words long, target_loss double, background_loss double, difference double")

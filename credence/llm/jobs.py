@@ -25,6 +25,7 @@ from credence.session import job_dir
 from credence.sources.tables import table_path
 
 SHARDS = 24
+SENT_LABELS = 5_000_000
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -97,6 +98,8 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_target_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more each document reads like those labelled as good and not toxic than like the others."""
     good = _table(spark, base_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
+    # Texts are shuffled for this join only if there are too many labels to send along.
+    good = F.broadcast(good) if good.count() <= SENT_LABELS else good
     docs = _table(spark, base_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return score_documents(docs, "doc_id", "text", "good")
 
