@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null or empty text has no shingles and links with nothing. A null id
     links with nothing, has a null component and is kept. Rows that repeat an
-    id share its component."""
+    id are one node with the links of all their texts."""
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -160,8 +160,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         more = pairs(split, classes.select("class_id", "sketch"), percent, bands * rows)
         links = links.unionByName(_confirm(texts, more, shingle_words, percent).checkpoint())
         groups = connected_components(links)
-    # Equal sets join their class, classes their component; rows that share an id hold the ties together.
-    ties = filled.join(classes.drop("bands", "sketch"), same_set).select("id", "class_id")
+    # Equal sets join their class, classes their component. Texts that share an id are one node, so they link their classes.
+    ties = filled.join(classes.drop("bands", "sketch"), same_set).select("id", "class_id").checkpoint()
+    shared = ties.groupBy("id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b")
+    if not shared.isEmpty():
+        same_id = ties.join(shared.select("id", "a"), "id").select("a", F.col("class_id").alias("b"))
+        groups = connected_components(links.unionByName(same_id))
     named = (ties.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
              .groupBy("id").agg(F.min(F.coalesce("component", "class_id")).alias("component")))
     return (described.join(named, "id", "left")

@@ -92,3 +92,9 @@ def test_signatures_estimate_similarity():
     signature = super_minhash(elements, sizes, 252)
     assert abs(np.mean(signature[0] == signature[1]) - 270 / 330) < 0.08
     assert signature.max() < 252 << 32
+
+
+def test_texts_under_one_id_link_their_groups(spark):
+    rows = [(3, "x y z"), (5, "x y z"), (5, "p q r"), (6, "p q r"), (7, "s t u")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 3), (6, 3), (7, 7)]
