@@ -9,10 +9,12 @@ the longer phrases around it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,74 +47,97 @@ def _frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+class _Block:
+    """The phrases of one block of text, each with a hash that its language salts."""
+
+    def __init__(self, text: bytes, salt: np.ndarray):
+        self.text, self.salt, data = text, salt, np.frombuffer(text, np.uint8)
+        self.starts, self.ends = word_spans(data, _SPACE)
+        self.hashes = span_hasher(data)
+        # How many breaks come before each word.
+        self.breaks = np.cumsum(np.diff(np.cumsum(data == _BREAK)[self.starts], prepend=0) > 0)
+
+    def keys(self, first: np.ndarray, size: int) -> np.ndarray:
+        return self.hashes(self.starts[first], self.ends[first + size - 1]) ^ self.salt
+
+    def whole(self, size: int) -> np.ndarray:
+        """The first words of all phrases of ``size`` words."""
+        first = np.arange(max(0, len(self.starts) - size + 1))
+        return first[self.breaks[first] == self.breaks[first + size - 1]]
+
+    def hopeful(self, size: int, table: np.ndarray) -> np.ndarray:
+        """Those of them whose two phrases with one word less are frequent."""
+        first = self.whole(size)
+        return first[_frequent(table, self.keys(first, size - 1)) & _frequent(table, self.keys(first + 1, size - 1))] if size > 1 else first
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
+    for batch in batches:
+        for lang in batch.column(0).unique().to_pylist():
+            own = batch.filter(pc.equal(batch.column(0), lang))
+            salt = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()))
+            for _, texts in text_blocks(own.column(1)):
+                for block in _blocks(texts):
+                    yield lang, _Block(block, salt)
+
+
 def _count(size: int, known):
-    """Count the phrases of ``size`` words whose shorter phrases are known to be frequent."""
+    """How often each hopeful phrase of ``size`` words occurs, by hash alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known and np.frombuffer(known.value, np.uint8)
-        for batch in batches:
-            for lang in batch.column(0).unique():
-                own = batch.filter(pa.compute.equal(batch.column(0), lang))
-                salt = mix(np.frombuffer(lang.as_py().encode().ljust(8)[:8], np.uint64))
-                for _, texts in text_blocks(own.column(1)):
-                    for block in _blocks(texts):
-                        phrases, keys, counts = _count_block(block, size, table, salt)
-                        if len(phrases):
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array([lang.as_py()] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                 pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "phrase", "key", "n"])
+        table = np.frombuffer(known.value, np.uint8)
+        for _, block in _read(batches):
+            keys, counts = np.unique(block.keys(block.hopeful(size, table), size), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
     return run
 
 
-def _count_block(block: bytes, size: int, table: np.ndarray | None, salt: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    data = np.frombuffer(block, np.uint8)
-    starts, ends = word_spans(data, _SPACE)
-    if len(starts) < size:
-        return [], starts, starts
-    hashes = span_hasher(data)
-    key = lambda first, words: hashes(starts[first], ends[first + words - 1]) ^ salt
-    first = np.arange(len(starts) - size + 1)
-    if size > 1:
-        apart = np.cumsum(np.concatenate([[False], (starts[1:] != ends[:-1] + 1) | (data[ends[:-1]] == _BREAK)]))
-        inner = _frequent(table, key(np.arange(len(starts) - size + 2), size - 1))
-        first = first[(apart[first] == apart[first + size - 1]) & inner[:-1] & inner[1:]]
-    keys, index, counts = np.unique(key(first, size), return_index=True, return_counts=True)
-    found = [block[s:e] for s, e in zip(starts[first[index]].tolist(), ends[first[index] + size - 1].tolist())]
-    if size == 1:
-        # The empty phrase stands for all words.
-        return [*found, b""], np.append(keys, np.uint64(0)), np.append(counts, len(starts))
-    return found, keys, counts
-
-
-def _filter_table(spark, phrases: DataFrame):
-    """A bit table with the places of all phrases, sent to every task."""
+def _spell(longest: int, known):
+    """The words and counts of all phrases that may be frequent, and the number of all words under an empty phrase."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(known.value, np.uint8)
+        for lang, block in _read(batches):
+            phrases, sizes, counts = [b""], [0], [len(block.starts)]
+            for size in range(1, longest + 1):
+                first = block.whole(size)
+                keys = block.keys(first, size)
+                likely = _frequent(table, keys)
+                _, index, found = np.unique(keys[likely], return_index=True, return_counts=True)
+                first = first[likely][index]
+                phrases += [block.text[s:e] for s, e in zip(block.starts[first].tolist(), block.ends[first + size - 1].tolist())]
+                sizes += [size] * len(first)
+                counts += found.tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                              pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "size", "n"])
+    return run
+
+
+def _mark(table: bytearray, keys: DataFrame) -> int:
+    """Set the bits of all keys; returns how many parts of the table had any."""
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = bytearray(1 << (FILTER_BITS - 3))
-    for row in parts.toLocalIterator():
-        begin = (row.part - 1) * len(row.bits)
-        table[begin:begin + len(row.bits)] = row.bits
-    return spark.sparkContext.broadcast(bytes(table))
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        own = slice((part - 1) * len(bits), part * len(bits))
+        table[own] = (np.frombuffer(table[own], np.uint8) | np.frombuffer(bits, np.uint8)).tobytes()
+    return len(parts)
 
 
 def count_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (words) and ``a`` (occurrences) of all phrases
-    that occur ``min_count`` times or more in a language, and an empty phrase with the number of all its words."""
+    that occur ``min_count`` times or more in a language, and an empty phrase with the number of all its words.
+
+    Hashes only tell which phrases are worth spelling out; these are then counted as text."""
     spark = docs.sparkSession
     ship_package(spark)
     work_dir(spark)
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    found, known = None, None
+    table = bytearray(1 << (FILTER_BITS - 3))
     for size in range(1, longest + 1):
-        counts = (texts.mapInArrow(_count(size, known), "lang string, phrase string, key long, n long")
-                  .groupBy("lang", "phrase").agg(F.sum("n").alias("a"), F.first("key").alias("key"))
-                  .where((F.col("a") >= min_count) | (F.col("phrase") == ""))
-                  .withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(size)).checkpoint())
-        found = counts if found is None else found.unionByName(counts)
-        if size == longest or counts.where("size > 0").isEmpty():
+        counts = texts.mapInArrow(_count(size, spark.sparkContext.broadcast(bytes(table))), "key long, n long")
+        if not _mark(table, counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)):
             break
-        known = _filter_table(spark, counts.where("size > 0"))
-    return found.select("lang", "phrase", "size", "a")
+    return (texts.mapInArrow(_spell(size, spark.sparkContext.broadcast(bytes(table))), "lang string, phrase string, size int, n long")
+            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where((F.col("a") >= min_count) | (F.col("size") == 0)).checkpoint())
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, min_count: int = 100,
