@@ -21,17 +21,24 @@ from credence.session import job_dir
 from credence.sources.tables import table_path
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that ``verdicts`` doesn't reject by ``kept`` being false."""
-    rejected = verdicts.where("NOT kept").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a number for each row, since ids may be missing or repeat."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _without(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The numbered documents that ``verdicts`` doesn't reject by ``kept`` being false."""
+    return rows.join(verdicts.where("NOT kept").select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or unlike all
     labelled text. If no text is labelled, only those without letters go."""
-    model = train_text_model(docs, "text", "lang")
-    return _without(docs, identify_languages(docs, model, "doc_id", "text", declared_col="lang", host_col="source"))
+    model, rows = train_text_model(docs, "text", "lang"), _numbered(docs)
+    return _without(rows, identify_languages(rows, model, ROW, "text", declared_col="lang", host_col="source"))
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +51,13 @@ def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word shingles, similarity 0.8."""
-    return _without(docs, near_duplicates(docs))
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates(rows, ROW))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return remove_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return remove_leaks(_numbered(docs), spark.read.parquet(table_path(sf_dir, "benchmark")), ROW).drop(ROW)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
