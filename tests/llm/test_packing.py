@@ -21,7 +21,6 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     packed = pack_documents(df, PATH, keep_ids=True)
     rows = packed.collect()
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
