@@ -14,7 +14,7 @@ from credence.operators.listings import enabled_listings
 from credence.operators.reliability import reliability_by
 from credence.functions.columns import is_pending
 from credence.plans.sql_common import PENDING_SQL, SCORED_SQL, is_nan_sql, utc_date_sql
-from credence.session import job_dir, work_dir
+from credence.session import job_dir
 from credence.sources import post_table as store
 from credence.sources import tables
 
@@ -145,10 +145,7 @@ def apply_score_updates(spark, base_dir, location=None):
     partitioned by post_date; returns the table as it then reads."""
     location = location or run_location(spark, "apply_score_updates")
     store.load_snapshot(spark, tables.post_table(spark, base_dir), location)
-    changes = table_ops.score_changes(store.read_posts(spark, location),
-                                      tables.score_updates(spark, base_dir))
-    work_dir(spark)
-    store.apply_scores(spark, changes.checkpoint(), location)
+    store.apply_scores(spark, table_ops.valid_score_updates(tables.score_updates(spark, base_dir)), location)
     return store.read_posts(spark, location)
 
 
