@@ -42,13 +42,13 @@ def enabled_listings(listings: DataFrame, communities: DataFrame,
     return joined.select(*cols)
 
 
-def normalize_listings(listings: DataFrame) -> DataFrame:
+def normalize_listings(listings: DataFrame, *more: str) -> DataFrame:
     """The nine message fields: score becomes upvotes, selftext becomes text,
-    a missing author becomes the text 'None'; nothing else changes."""
+    a missing author becomes the text 'None'; nothing else changes. Columns named in ``more`` follow."""
     return listings.select(
         "id", "title", F.coalesce("author", F.lit(NONE_AUTHOR)).alias("author"), "subreddit",
         F.col("score").alias("upvotes"), "url", "created_utc",
-        F.col("selftext").alias("text"), "is_self")
+        F.col("selftext").alias("text"), "is_self", *more)
 
 
 def _newest_order():
