@@ -47,3 +47,15 @@ def prefix_sum_by_time(df: DataFrame, keys: list[str], t: str, tiebreak: str, va
     totals = totals.select(*keys, "_b", F.coalesce(F.sum("_tot").over(across), F.lit(0)).alias("_off"))
     joined = df.join(totals, [*keys, "_b"])
     return joined.withColumn(out, F.col("_in") + F.col("_off")).drop("_b", "_o", "_in", "_off")
+
+
+def sums_before(df: DataFrame, keys: list[str], t: str, values: list[str], bucket_seconds: int) -> DataFrame:
+    """``keys``, ``t`` and for each of ``values`` its sum over rows with the same
+    keys and a smaller ``t``. There must be one row for each ``keys`` and ``t``."""
+    df = df.withColumn("_b", F.floor(F.col(t) / bucket_seconds))
+    inner = Window.partitionBy(*keys, "_b").orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    before = totals.select(*keys, "_b", *[F.coalesce(F.sum(f"_{v}").over(across), F.lit(0)).alias(f"_{v}") for v in values])
+    within = df.select(*keys, t, "_b", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(v) for v in values])
+    return within.join(before, [*keys, "_b"]).select(*keys, t, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
