@@ -4,65 +4,91 @@ from __future__ import annotations
 
 import math
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from credence.llm.words import text_slices
 from credence.session import ship_package, work_dir
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_TASK = 100_000
-CACHED_WORDS = 300_000
+BLOCK_BYTES = 8 << 20
+WORDS_PER_CALL = 256
+# How byte-level vocabularies spell a space.
+SPELLED_SPACE = "\u0120"
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others, in order, from U+0100 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_SPELLING = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 _BLANK_AFTER, _BLANKS_AROUND = re.compile(r" (?:\s|\Z)"), re.compile(r"\s (?:\s|\Z)")
 _encoders: dict[str, _Encoder] = {}
 
 
-class _Encoder(dict):
-    """Token ids of a byte-level BPE vocabulary, as little-endian 32-bit bytes.
+class _Encoder:
+    """Token ids of a byte-level BPE vocabulary for many texts at once.
 
     Such a vocabulary never merges across a space, unless there is more white
-    space on both sides of it. So words are encoded once and remembered, the
-    first CACHED_WORDS of them."""
+    space on both sides of it. So each distinct word is encoded once, with the space before it."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        # The names of special tokens are ordinary text inside a document.
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self._whole(word[-1])
-        elif word.isalpha():
-            spelled = "".join(map(_SPELLING.__getitem__, f" {word}".encode()))
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
-        else:
-            ids = self._whole(f" {word}")
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode(self, text: str) -> bytes:
-        if _BLANK_AFTER.search(text) and _BLANKS_AROUND.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        return self._whole(first) + b"".join(map(self.__getitem__, words))
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+        # Names of special tokens stand for these tokens, wherever a text has them.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPELLED_SPACE)]] = True
+
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after another, and how many each has."""
+        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4"), np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(parts))
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with a space before each and no other white space. They
+        are encoded side by side; each starts with the only token that has the space."""
+        ids = [np.zeros(0, dtype="<u4")]
+        for start in range(0, len(words), WORDS_PER_CALL):
+            found, = self.tokenizer.encode_batch_fast([" " + " ".join(words[start:start + WORDS_PER_CALL])], add_special_tokens=False)
+            ids.append(np.array(found.ids, dtype="<u4"))
+        ids = np.concatenate(ids)
+        return ids, np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each text followed by token 0, and where each text ends."""
+        plain = texts.to_pylist()
+        odd = [bool(_BLANK_AFTER.search(t) and _BLANKS_AROUND.search(t) or self.special.search(t)) for t in plain]
+        lists = pc.split_pattern(pc.if_else(pa.array(odd, pa.bool_()), "", texts), " ")
+        words = pc.list_flatten(lists).dictionary_encode()
+        known = words.dictionary.to_numpy(zero_copy_only=False)
+        simple = np.array([w != "" and w.isprintable() for w in known], dtype=bool)
+        # A text's first word has no space before it; it takes the ids of the whole text where that can't be cut.
+        heads = [t if whole else t.split(" ", 1)[0] for t, whole in zip(plain, odd)]
+        encoded = [self._words(known[simple].tolist()), self._parts([f" {w}" for w in known[~simple]] + heads)]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        place = np.empty(len(known), dtype=np.int64)
+        place[np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])] = np.arange(len(known))
+        unit = place[words.indices.to_numpy()]
+        bounds = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+        unit[bounds[:-1]] = len(known) + np.arange(len(plain))
+        starts, size = (np.cumsum(lengths) - lengths)[unit], lengths[unit]
+        found = ids[np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+        counts = np.add.reduceat(size, bounds[:-1])
+        ends = np.cumsum(counts + 1)
+        out = np.zeros(ends[-1], dtype="<u4")
+        out[np.arange(len(found)) + np.repeat(np.arange(len(plain)), counts)] = found
+        return out, ends
+
+
+def _encoded(encoder: _Encoder, batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each document's id and tokens, encoded about BLOCK_BYTES of text at a time."""
+    for start, texts in text_slices(pc.fill_null(batch.column(1), ""), BLOCK_BYTES):
+        ids, ends = encoder.encode(texts)
+        yield from zip(batch.column(0).slice(start, len(texts)).to_pylist(), np.split(ids, ends[:-1]))
 
 
 def _pieces(vocabulary: str, limit: int, keep_ids: bool):
@@ -72,14 +98,12 @@ def _pieces(vocabulary: str, limit: int, keep_ids: bool):
         encoder = _encoders.get(key) or _encoders.setdefault(key, _Encoder(vocabulary))
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + bytes(4)
-                tokens = len(ids) // 4
+            for doc, ids in _encoded(encoder, batch):
+                tokens = len(ids)
                 cuts = [0, *range(tokens % limit or limit, tokens + 1, limit)] if tokens > limit else [0, tokens]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    own = ids[4 * start:4 * end]
-                    for column, value in zip(out, (doc.as_py(), piece, start, end - start, zlib.crc32(own),
-                                                   np.frombuffer(own, "<i4") if keep_ids else None)):
+                    own = ids[start:end]
+                    for column, value in zip(out, (doc, piece, start, end - start, zlib.crc32(own), own.view("<i4") if keep_ids else None)):
                         column.append(value)
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             names = [c.split()[0] for c in _PIECE.split(", ")] + ["ids"]
