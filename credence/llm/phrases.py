@@ -28,6 +28,9 @@ _SPACE = np.isin(np.arange(256), [_BREAK, _BLANK])
 # Frequent phrases mark bits of a table of this size, so that rare ones are passed over
 # early. The table only saves work: all phrases that it lets through are counted.
 FILTER_BITS = 26
+# Hashes are shortened to so many bits for this, which saves room in the shuffle; two phrases that share one may be let through.
+HASH_BITS = 44
+_SPARE = np.uint64(64 - HASH_BITS)
 
 
 def _blocks(texts: list[bytes]) -> Iterator[bytes]:
@@ -86,7 +89,7 @@ def _count(size: int, known):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint8)
         for _, block in _read(batches):
-            keys, counts = np.unique(block.keys(block.hopeful(size, table), size), return_counts=True)
+            keys, counts = np.unique(block.keys(block.hopeful(size, table), size) >> _SPARE << _SPARE, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
     return run
 
