@@ -81,7 +81,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # how Spark reads a folder without archives
+            return
         files, _ = _open(self.path)
         rows, held = [], 0
         with files.open_input_file(partition.path) as raw:

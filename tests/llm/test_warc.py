@@ -49,3 +49,9 @@ def test_other_records_and_damage(spark, tmp_path):
     (tmp_path / "z.warc").write_bytes(info[:-7])
     with pytest.raises(Exception, match="breaks off"):
         warc.read_warc(spark, str(tmp_path)).collect()
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_pages(nothing, f"{tmp_path}/d", "page_id", "html", "url")
+    assert warc.read_warc(spark, f"{tmp_path}/d").collect() == []
