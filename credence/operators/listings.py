@@ -8,7 +8,7 @@ twice, so exact repeated rows are removed where a rule counts them once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import NONE_AUTHOR, canonical_community, domain_of, epoch_is_valid, utc_date
@@ -81,23 +81,24 @@ def first_sightings(enabled: DataFrame) -> DataFrame:
                       F.col("_w.created_utc").alias("created_utc"), "n_polls")
 
 
-def collect_new_posts(enabled: DataFrame) -> DataFrame:
+def collect_new_posts(enabled: DataFrame, *more: Column) -> DataFrame:
     """The collector: from each poll keep the post_limit newest rows, emit each
     id once from its earliest kept poll (ties: smaller community), with the
-    message fields and fetched_at. Needs ``keep_limit=True`` rows."""
+    message fields and fetched_at. Needs ``keep_limit=True`` rows. Aggregates
+    of an id's kept rows in ``more`` are added as columns."""
     rows = enabled.dropDuplicates()
     w = Window.partitionBy("subreddit", "fetched_at").orderBy(*_newest_order())
     kept = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("post_limit"))
     fields = ["title", "author", "score", "url", "created_utc", "selftext", "is_self"]
     winner = F.min(F.struct("fetched_at", "subreddit", *fields))
-    first = kept.groupBy("id").agg(winner.alias("_w"))
+    first = kept.groupBy("id").agg(winner.alias("_w"), *more)
     return first.select(
         "id", F.col("_w.title").alias("title"),
         F.coalesce(F.col("_w.author"), F.lit(NONE_AUTHOR)).alias("author"),
         F.col("_w.subreddit").alias("subreddit"), F.col("_w.score").alias("upvotes"),
         F.col("_w.url").alias("url"), F.col("_w.created_utc").alias("created_utc"),
         F.col("_w.selftext").alias("text"), F.col("_w.is_self").alias("is_self"),
-        F.col("_w.fetched_at").alias("fetched_at"))
+        F.col("_w.fetched_at").alias("fetched_at"), *first.columns[2:])
 
 
 def new_posts(candidates: DataFrame, seen: DataFrame) -> DataFrame:

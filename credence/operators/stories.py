@@ -3,13 +3,13 @@ domains and communities, near-duplicate wording, and story clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.operators.common import rank_top
 from credence.operators.reliability import stored_posts, with_domain
+from credence.operators.components import connected_components
 from credence.functions.columns import story_key
-from credence.session import work_dir
 
 
 def story_posts(posts: DataFrame) -> DataFrame:
@@ -71,8 +71,7 @@ def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: i
 
     Candidates come from MinHash signatures cut into bands: keys meet only in
     a band bucket whose ``rows`` hashes all agree, so unrelated keys sharing
-    common words never pair up. Every candidate is then checked exactly and
-    also by size (|A| >= threshold * |B|)."""
+    common words never pair up. Every candidate is then checked exactly."""
     keys = story_posts(posts).select("story_key").distinct()
     keys = keys.withColumn("words", F.array_distinct(F.split("story_key", " ")))
     keys = keys.where(F.size("words") >= min_words)
@@ -84,74 +83,42 @@ def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: i
     hashed = words.select("story_key", *[F.xxhash64("w", F.lit(i)).alias(f"h{i}") for i in range(n_hash)])
     mins = hashed.groupBy("story_key").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hash)])
     sigs = F.array(*[F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)])
-    banded = mins.select("story_key", F.posexplode(sigs).alias("band", "sig"))
-    buckets = banded.join(keys, "story_key")
-    a = buckets.select(F.col("story_key").alias("key_a"), F.col("words").alias("wa"), "band", "sig")
-    b = buckets.select(F.col("story_key").alias("key_b"), F.col("words").alias("wb"), "band", "sig")
-    size_ok = ((F.size("wa") >= F.lit(threshold) * F.size("wb"))
-               & (F.size("wb") >= F.lit(threshold) * F.size("wa")))
-    # Verify each candidate exactly where it is found, then keep one row per
-    # pair: only the few true pairs reach the de-duplicating shuffle.
-    cand = a.join(b, ["band", "sig"]).where((F.col("key_a") < F.col("key_b")) & size_ok)
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    scored = cand.select("key_a", "key_b", (inter.cast("double") / union.cast("double")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold).dropDuplicates(["key_a", "key_b"])
-
-
-def story_components(spark: SparkSession, posts: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+    # Only 16-byte hashes of the keys meet in the buckets; a pair's wording is fetched once, however many bands it shares.
+    short = F.unhex(F.md5("story_key"))
+    banded = mins.select(short.alias("id"), F.posexplode(sigs).alias("band", "sig"))
+    a, b = (banded.select(F.col("id").alias(name), "band", "sig") for name in ("a", "b"))
+    pairs = a.join(b, ["band", "sig"]).where("a < b").select("a", "b").distinct()
+    for name in ("a", "b"):
+        pairs = pairs.join(keys.select(short.alias(name), F.col("story_key").alias(f"key_{name}")), name)
+    pairs = pairs.select(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"))
+    wa, wb = (F.split(name, " ") for name in ("key_a", "key_b"))
+    inter, union = F.size(F.array_intersect(wa, wb)), F.size(F.array_union(wa, wb))
+    return pairs.withColumn("jaccard", inter.cast("double") / union.cast("double")).where(F.col("jaccard") >= threshold)
+
+
+def story_links(posts: DataFrame) -> DataFrame:
+    """Stored rows with what links them to others: ``ks``, a hash of their story
+    key, and ``ku``, one of their link unless it is a self post. Hashes have 128 bits, so that long titles and links
+    don't travel through every step of a search for clusters."""
+    link = (F.col("url") != "") & ~F.coalesce(F.col("is_self"), F.lit(False))
+    return stored_posts(posts).select(
+        "post_date", "post_time", "post_id", F.md5(F.concat(F.lit("s:"), story_key("title"))).alias("ks"),
+        F.when(link, F.md5(F.concat(F.lit("u:"), "url"))).alias("ku"))
+
+
+def story_components(posts: DataFrame) -> DataFrame:
     """Connected clusters of stored rows linked by a shared story key or an
-    identical non-self link.
-
-    Rows become edges between their story-key node and their link node. Each
-    node points at a parent node id; every round hooks a node to the smallest
-    parent among its neighbours, then shortcuts it to its parent's parent, so
-    chains collapse in a logarithmic number of rounds instead of one hop per
-    round. Rounds repeat until no parent changes; lineage is cut by
-    checkpoints in the shared checkpoint folder. A cluster is then named by
-    the smallest post_id among its rows."""
-    work_dir(spark)
-    rows = stored_posts(posts).select(
-        "post_date", "post_time", "post_id",
-        F.concat(F.lit("s:"), story_key("title")).alias("ks"),
-        F.when(F.col("url").isNotNull() & (F.col("url") != "")
-               & ~F.coalesce(F.col("is_self"), F.lit(False)), F.concat(F.lit("u:"), F.col("url")))
-        .alias("ku"))
-    edges = rows.where(F.col("ks").isNotNull() & F.col("ku").isNotNull()).select("ks", "ku").distinct()
-    both = (edges.select(F.col("ks").alias("src"), F.col("ku").alias("dst"))
-            .unionByName(edges.select(F.col("ku").alias("src"), F.col("ks").alias("dst")))).checkpoint()
-    nodes = (rows.select(F.col("ks").alias("node")).unionByName(rows.select(F.col("ku").alias("node")))
-             .where(F.col("node").isNotNull()).distinct())
-    parent = nodes.select("node", F.col("node").alias("p")).checkpoint()
-    step, previous = 0, None
-    while True:
-        step += 1
-        hooked_to = (both.join(parent.select(F.col("node").alias("dst"), F.col("p").alias("_pd")), "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("_pd").alias("_m")))
-        hooked = (parent.join(hooked_to, "node", "left")
-                  .select("node", F.least("p", F.coalesce("_m", "p")).alias("p")))
-        grand = hooked.select(F.col("node").alias("p"), F.col("p").alias("_gp"))
-        updated = (hooked.join(grand, "p", "left")
-                   .select("node", F.least("p", F.coalesce("_gp", "p")).alias("p")))
-        updated = updated.checkpoint() if step % checkpoint_every == 0 else updated.cache()
-        changed = (updated.join(parent.select("node", F.col("p").alias("_old")), "node")
-                   .where(F.col("p") != F.col("_old")).limit(1).count())
-        if previous is not None:
-            previous.unpersist()
-        previous, parent = updated, updated
-        if changed == 0:
-            break
-    parent = parent.checkpoint()
-    labelled = (rows.join(parent.select(F.col("node").alias("ks"), F.col("p").alias("_ps")), "ks", "left")
-                .join(parent.select(F.col("node").alias("ku"), F.col("p").alias("_pu")), "ku", "left"))
-    # Rows without links form their own cluster, named by a key of their own.
-    labelled = labelled.withColumn("_cluster", F.coalesce("_ps", "_pu", F.concat(
-        F.lit("r:"), F.col("post_id"), F.lit("|"), F.col("post_time").cast("string"), F.lit("|"),
-        F.col("post_date").cast("string"))))
-    named = labelled.groupBy("_cluster").agg(F.min("post_id").alias("component"),
-                                              F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(named, "_cluster").select("post_date", "post_time", "post_id", "component",
-                                                   "component_size")
+    identical non-self link, each named by its smallest post_id.
+
+    Rows with both are the edges between stories and links; a row belongs to
+    the cluster of either. A row with neither is a cluster of its own."""
+    rows = story_links(posts)
+    clusters = connected_components(rows.select("ks", "ku"))
+    own = F.md5(F.concat_ws("|", F.lit("r"), "post_id", F.unix_micros("post_time"), "post_date"))
+    labelled = (rows.withColumn("node", F.coalesce("ks", "ku", own)).join(clusters, "node", "left")
+                .withColumn("_cluster", F.coalesce("component", "node")).drop("component"))
+    named = labelled.groupBy("_cluster").agg(F.min("post_id").alias("component"), F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(named, "_cluster").select("post_date", "post_time", "post_id", "component", "component_size")
 
 
 def story_lifecycle(posts: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def near_duplicate_titles(spark, base_dir):
 
 def story_components(spark, base_dir):
     """Connected story clusters linked by shared story keys or identical links."""
-    return ops.story_components(spark, tables.post_table(spark, base_dir))
+    return ops.story_components(tables.post_table(spark, base_dir))
 
 
 def trust_propagation(spark, base_dir, iterations: int = 20):

@@ -28,12 +28,13 @@ def encode_posts(posts: DataFrame) -> DataFrame:
 
 
 def publish_posts(posts: DataFrame, target: str, fmt: str = "text",
-                  options: dict | None = None) -> None:
+                  options: dict | None = None, mode: str = "append") -> None:
     """Send each post as one JSON message. ``fmt='kafka'`` writes to a topic
-    (``options`` carry the servers and topic); ``fmt='text'`` appends
-    newline-delimited messages to the ``target`` folder."""
+    (``options`` carry the servers and topic); ``fmt='text'`` adds
+    newline-delimited messages to the ``target`` folder, or replaces what it
+    holds with ``mode='overwrite'``."""
     messages = encode_posts(posts)
     if fmt == "kafka":
         (messages.write.format("kafka").options(**(options or {})).save())
     else:
-        messages.select(F.col("value").cast("string").alias("value")).write.mode("append").text(target)
+        messages.select(F.col("value").cast("string").alias("value")).write.mode(mode).text(target)

@@ -114,6 +114,6 @@ def test_story_components_collapse_a_long_chain(spark):
                      None, None, None, "a", f"https://x.example/{(i + 1) // 2}", 1, False))
     rows.append(("z", "alone here", "news", "", t.date(), t, None, None, None, "a", None, 1, False))
     got = {r.post_id: (r.component, r.component_size)
-           for r in story_components(spark, spark.createDataFrame(rows, STORED_POST)).collect()}
+           for r in story_components(spark.createDataFrame(rows, STORED_POST)).collect()}
     assert all(got[f"p{i:03d}"] == ("p000", 40) for i in range(40))
     assert got["z"] == ("z", 1)
