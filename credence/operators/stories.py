@@ -3,7 +3,9 @@ domains and communities, near-duplicate wording, and story clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.operators.common import rank_top
@@ -60,42 +62,64 @@ def story_first_reporters(posts: DataFrame) -> DataFrame:
                       .alias("median_follow_seconds"))
 
 
-# MinHash banding: BANDS bands of ROWS hashes. A pair at Jaccard 0.8 shares a
-# band with probability 1 - (1 - 0.8**5)**20 > 0.999.
-BANDS, ROWS = 20, 5
-
-
-def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
-                          bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs of distinct story keys whose word sets have Jaccard >= threshold.
-
-    Candidates come from MinHash signatures cut into bands: keys meet only in
-    a band bucket whose ``rows`` hashes all agree, so unrelated keys sharing
-    common words never pair up. Every candidate is then checked exactly."""
+def near_duplicate_titles(posts: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+    """All pairs of distinct story keys whose word sets have Jaccard >= threshold."""
     keys = story_posts(posts).select("story_key").distinct()
-    keys = keys.withColumn("words", F.array_distinct(F.split("story_key", " ")))
-    keys = keys.where(F.size("words") >= min_words)
-    # MinHash values: each distinct word hashed by bands * rows seeded hash
-    # functions (generated code, no per-element lambdas), then the minimum per
-    # key and function, aggregated map-side before the shuffle.
-    n_hash = bands * rows
-    words = keys.select("story_key", F.explode("words").alias("w"))
-    hashed = words.select("story_key", *[F.xxhash64("w", F.lit(i)).alias(f"h{i}") for i in range(n_hash)])
-    mins = hashed.groupBy("story_key").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hash)])
-    sigs = F.array(*[F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)])
-    # Only 16-byte hashes of the keys meet in the buckets; a pair's wording is fetched once, however many bands it shares.
-    short = F.unhex(F.md5("story_key"))
-    banded = mins.select(short.alias("id"), F.posexplode(sigs).alias("band", "sig"))
-    a, b = (banded.select(F.col("id").alias(name), "band", "sig") for name in ("a", "b"))
-    pairs = a.join(b, ["band", "sig"]).where("a < b").select("a", "b").distinct()
+    # Only 16-byte hashes of the keys meet; a pair's wording is fetched once.
+    keys = keys.select("story_key", F.unhex(F.md5("story_key")).alias("id"), F.array_distinct(F.split("story_key", " ")).alias("words"))
+    pairs = pairs_sharing_rare_words(keys.where(F.size("words") >= min_words), threshold, min_words)
     for name in ("a", "b"):
-        pairs = pairs.join(keys.select(short.alias(name), F.col("story_key").alias(f"key_{name}")), name)
+        pairs = pairs.join(keys.select(F.col("id").alias(name), F.col("story_key").alias(f"key_{name}")), name)
     pairs = pairs.select(F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"))
     wa, wb = (F.split(name, " ") for name in ("key_a", "key_b"))
     inter, union = F.size(F.array_intersect(wa, wb)), F.size(F.array_union(wa, wb))
     return pairs.withColumn("jaccard", inter.cast("double") / union.cast("double")).where(F.col("jaccard") >= threshold)
 
 
+def pairs_sharing_rare_words(keys: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids whose ``words`` (at least ``min_words`` distinct ones) may
+    have Jaccard >= threshold. No such pair is missing.
+
+    Two sets that share enough words also share a few of their rarest ones: of
+    ``n`` words with ``t`` in common, ``k`` common ones are among the ``n - t + k``
+    rarest. Sets meet where such ``k`` words agree, so words that most titles
+    use don't bring unrelated ones together. Each word also flips one of 64
+    bits: sets whose bits differ in more places than similar sets differ in
+    words are no pair."""
+    words = keys.select("id", F.explode("words").alias("w")).select("id", F.xxhash64("w").alias("w"))
+    uses = words.groupBy("w").agg(F.count(F.lit(1)).alias("uses"))
+    flipped = F.expr("shiftleft(1L, CAST(pmod(w, 64) AS INT))")
+    rarest = (words.join(uses, "w").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("uses", "w"))).alias("r"), F.bit_xor(flipped).alias("bits"))
+              .select("id", F.size("r").alias("n"), F.col("r.w").alias("r"), "bits"))
+    k = max(1, min(3, _least_common(threshold, min_words)))
+
+    def meeting(name: str, share: float) -> DataFrame:
+        common = F.ceil(F.col("n") * share - 1e-9)
+        met = _subsets(F.slice("r", 1, (F.col("n") - common + k).cast("int")), k)
+        return rarest.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"), F.explode(met).alias("met"))
+
+    # The smaller set of a pair has a larger part of its words in common.
+    a, b = meeting("a", 2 * threshold / (1 + threshold)), meeting("b", threshold)
+    smaller_first = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
+    differing = (F.col("n_a") + F.col("n_b")) * (1 - threshold) / (1 + threshold) + 1e-9
+    similar = (F.col("n_a") >= F.col("n_b") * threshold - 1e-9) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= differing)
+    return a.join(b, "met").where(smaller_first & similar).select("a", "b").distinct()
+
+
+def _least_common(threshold: float, words: int) -> int:
+    """How many words a set of this size shares at least with one that is similar enough."""
+    return math.ceil(threshold * words - 1e-9)
+
+
+def _subsets(items: Column, k: int) -> Column:
+    """A hash of every choice of ``k`` items, which keep their order."""
+    if k == 1:
+        return F.transform(items, lambda x: F.xxhash64(x))
+    return F.flatten(F.transform(items, lambda x, i: F.transform(
+        _subsets(F.slice(items, i + 2, F.size(items)), k - 1), lambda rest: F.xxhash64(x, rest))))
+
+
 def story_links(posts: DataFrame) -> DataFrame:
     """Stored rows with what links them to others: ``ks``, a hash of their story
     key, and ``ku``, one of their link unless it is a self post. Hashes have 128 bits, so that long titles and links

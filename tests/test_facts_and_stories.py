@@ -7,6 +7,7 @@ import itertools
 import pandas as pd
 import pytest
 
+from credence.operators.stories import pairs_sharing_rare_words
 from credence.plans import factchecks as fplans
 from credence.plans import stories as splans
 from tests.oracle import assert_same, run_sql
@@ -56,6 +57,14 @@ def test_near_duplicates_against_all_pairs(spark, request, folder):
         assert len(truth & set(got)) >= 0.9 * len(truth)
 
 
+def test_common_words_bring_no_titles_together(spark):
+    # Titles made up for the test: seven words that all of them use and three of their own, and one reworded copy.
+    common = "after and for in of report the".split()
+    titles = [(i, common + [f"x{i}", f"y{i}", f"z{i}"]) for i in range(300)] + [(300, common + ["x7", "y7", "other"])]
+    keys = spark.createDataFrame(titles, "id long, words array<string>")
+    assert [tuple(r) for r in pairs_sharing_rare_words(keys, 0.8, 3).collect()] == [(7, 300)]
+
+
 def test_story_components_against_union_find(spark, sf001):
     rows = run_sql(sf001, f"""SELECT post_date, post_time, post_id, {splans.STORY_KEY_SQL} AS ks,
         CASE WHEN url IS NOT NULL AND url <> '' AND NOT coalesce(is_self, false) THEN url END AS ku
