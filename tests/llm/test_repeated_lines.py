@@ -45,3 +45,12 @@ def test_blank_lines_and_odd_rows(spark):
                    (7, "u"): ("another", 0)}
     assert remove_repeated_lines(df.where("false")).columns == ["doc_id", "text", "version", "lines_removed"]
     assert remove_repeated_lines(df.where("false")).count() == 0
+
+
+def test_long_repeats_leave_a_short_plan(spark, capsys):
+    # One-word lines need six doubling steps, whose joins must not pile up in one plan.
+    text = "\n".join(f"w{i}" for i in range(60))
+    out = remove_repeated_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    out.explain("simple")
+    assert capsys.readouterr().out.count("Join ") <= 4
+    assert {r.doc_id: r.lines_removed for r in out.collect()} == {1: 0, 2: 60}
