@@ -1,8 +1,9 @@
 """Streams that remember each post id by itself.
 
-Spark keeps the state of every id apart and durable in the checkpoint, and
-hands a function the id's new rows only. No watermark is involved, so a record
-is never dropped for coming late.
+Ids are dealt into buckets by hash. Spark keeps every bucket's state apart and
+durable in the checkpoint, and hands a function the bucket's new rows only: a
+call for each id would cost far more than the work on its few rows. No
+watermark is involved, so a record is never dropped for coming late.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -25,6 +26,7 @@ from credence.sources.feed import encode_posts
 from credence.streaming.runner import start
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BUCKETS = 4096
 PASSED = T.StructType([T.StructField("offset", T.LongType()), T.StructField("id", T.StringType()), T.StructField("timestamp", T.TimestampType())])
 SENT = T.StructType([*MESSAGE.fields, T.StructField("fetched_at", T.TimestampType())])
 
@@ -47,24 +49,32 @@ def _settings(spark: SparkSession):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _bucketed(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS))).groupBy("_bucket")
+
+
 class _OncePerHorizon(StatefulProcessor):
-    """Passes an id's record unless one was passed at most ``horizon`` microseconds before it."""
+    """Passes an id's record unless one was passed at most ``horizon`` microseconds
+    before it. An id leaves the state ``kept_ms`` after the batch that last passed it."""
 
     def __init__(self, horizon: int, kept_ms: int):
         self.horizon, self.kept_ms = horizon, kept_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "passed long", self.kept_ms)
+        self.state = handle.getValueState("last", "passed map<string, long>, until map<string, long>", self.kept_ms)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.last.get()
-        last = before = known[0] if known else None
-        for offset, passed in sorted((r["offset"], r["passed"]) for r in rows):
-            if last is None or passed - last > self.horizon:
-                last = passed
-                yield Row(offset=offset, id=key[0], passed=passed)
-        if last != before:
-            self.last.update((last,))
+        now = timerValues.getCurrentProcessingTimeInMs()
+        known = self.state.get()
+        until = {i: t for i, t in known[1].items() if t > now} if known else {}
+        last = {i: known[0][i] for i in until}
+        changed = False
+        for offset, i, passed in sorted((r["offset"], r["id"], r["passed"]) for r in rows):
+            if i not in last or passed - last[i] > self.horizon:
+                last[i], until[i], changed = passed, now + self.kept_ms, True
+                yield Row(offset=offset, id=i, passed=passed)
+        if changed:
+            self.state.update((last, until))
 
     def close(self) -> None:
         pass
@@ -80,7 +90,7 @@ def once_per_horizon(records: DataFrame, horizon_seconds: float = 86400, repeats
     ship_package(records.sparkSession)
     rows = decode_messages(records).select("id", "offset", F.unix_micros("timestamp").alias("passed"))
     processor = _OncePerHorizon(int(horizon_seconds * 1_000_000), int((horizon_seconds + repeats_late_by) * 1000))
-    passed = rows.groupBy("id").transformWithState(processor, "offset long, id string, passed long", "append", "ProcessingTime")
+    passed = _bucketed(rows).transformWithState(processor, "offset long, id string, passed long", "append", "ProcessingTime")
     return passed.select("offset", "id", F.timestamp_micros("passed").alias("timestamp"))
 
 
@@ -93,14 +103,23 @@ def start_horizon_dedup(records: DataFrame, sink: str, checkpoint: str, horizon_
 class _EarliestOnce(StatefulProcessor):
     """Passes the earliest row of an id's first batch and nothing after it."""
 
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sent = handle.getValueState("sent", "sent boolean")
+        self.sent = handle.getValueState("sent", "ids array<string>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        first = min(rows, key=lambda r: (r["fetched_at"], r["subreddit"]))
-        if not self.sent.exists():
-            self.sent.update((True,))
-            yield first
+        known = self.sent.get()
+        sent, first = set(known[0]) if known else set(), {}
+        for row in rows:
+            i, at = row["id"], (row["fetched_at"], row["subreddit"])
+            if i not in sent and (i not in first or at < first[i][0]):
+                first[i] = at, row
+        if first:
+            self.sent.update(([*sent, *first],))
+        for _, row in first.values():
+            yield Row(**{c: row[c] for c in self.columns})
 
     def close(self) -> None:
         pass
@@ -111,7 +130,7 @@ def start_collection(listings: DataFrame, sent: str, checkpoint: str, trigger: d
     it to the folder ``sent`` as the nine message fields and ``fetched_at``."""
     ship_package(listings.sparkSession)
     rows = listings.where(F.col("id").isNotNull())
-    first = rows.groupBy("id").transformWithState(_EarliestOnce(), rows.schema, "append", "ProcessingTime")
+    first = _bucketed(rows).transformWithState(_EarliestOnce(rows.columns), rows.schema, "append", "ProcessingTime")
     messages = normalize_listings(first, "fetched_at")
     with _settings(listings.sparkSession):
         return start(messages, "collect_posts", checkpoint, trigger=trigger, sink_path=sent)
