@@ -52,18 +52,23 @@ def add_posts(posts: DataFrame, location: str, batch) -> None:
     spark = posts.sparkSession
     work_dir(spark)
     rows = story_links(posts).select("post_id", F.md5(F.concat(F.lit("p:"), "post_id")).alias("kp"), "ks", "ku")
-    links = rows.select("kp", F.explode(F.array_compact(F.array("kp", "ks", "ku"))).alias("key"),
+    # A post stands in the graph as its story or link; most posts then add no node or edge of their own.
+    rows = rows.withColumn("stand_in", F.coalesce("ks", "ku", "kp"))
+    links = rows.select("stand_in", F.explode(F.array_compact(F.array("kp", "ks", "ku"))).alias("key"),
                         F.when(F.col("key") == F.col("kp"), F.col("post_id")).alias("post_id")).distinct()
     # Clusters that the batch touches, by the keys that it shares with them.
     names = _current(read_log(spark, location, "clusters", batch))
     known = (read_log(spark, location, "keys", batch).select("key", "cluster").join(links.select("key").distinct(), "key", "left_semi")
              .join(names, "cluster").select("key", "component", "n_rows").checkpoint())
     old = F.concat(F.lit("c:"), "component")
-    groups = connected_components(links.select("kp", "key").unionByName(known.select(F.col("key").alias("kp"), old.alias("key"))))
+    # Ids are needed only where one has rows of several stories, or came before.
+    several = rows.groupBy("kp").agg(F.min("stand_in").alias("low"), F.max("stand_in").alias("high")).where("low < high")
+    tied = rows.join(several.select("kp").union(known.select("key")), "kp", "left_semi")
+    groups = connected_components(rows.select("ks", "ku").union(tied.select("kp", "stand_in")).union(known.select("key", old)))
     groups = groups.select("node", F.col("component").alias("group"))
 
     grouped = lambda df, node: df.withColumn("node", node).join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    new = grouped(rows, F.col("kp")).groupBy("group").agg(F.min("post_id").alias("first"), F.count(F.lit(1)).alias("n_new"))
+    new = grouped(rows, F.col("stand_in")).groupBy("group").agg(F.min("post_id").alias("first"), F.count(F.lit(1)).alias("n_new"))
     touched = grouped(known.select("component", "n_rows").distinct(), old).select("group", F.col("component").alias("before"), "n_rows")
     merged = touched.groupBy("group").agg(F.min("before").alias("before"), F.sum("n_rows").alias("n_before"), F.count(F.lit(1)).alias("n_merged"))
     changes = new.join(merged, "group", "left").select(
@@ -73,8 +78,8 @@ def add_posts(posts: DataFrame, location: str, batch) -> None:
     def write(df: DataFrame, log: str) -> None:
         df.write.mode("overwrite").parquet(f"{location}/{log}/batch={batch}")
 
-    fresh = links.select("key", "post_id").distinct().join(known, "key", "left_anti")
-    write(grouped(fresh, F.col("key")).join(changes, "group").select("key", "post_id", F.col("component").alias("cluster")), "keys")
+    fresh = links.join(known, "key", "left_anti")
+    write(grouped(fresh, F.col("stand_in")).join(changes, "group").select("key", "post_id", F.col("component").alias("cluster")).distinct(), "keys")
     # All names of a touched cluster now mean the one it became.
     renamed = (names.select("cluster", F.col("component").alias("before")).join(touched.select("group", "before"), "before")
                .join(changes, "group").select("cluster", "component", "n_rows"))
