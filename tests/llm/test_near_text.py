@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from credence.llm.near_text import near_duplicates, super_minhash
+from credence.llm import near_text
+from credence.llm.near_text import _confirm, near_duplicates, super_minhash
 from credence.llm.words import shingle_sets
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -98,3 +99,33 @@ def test_texts_under_one_id_link_their_groups(spark):
     rows = [(3, "x y z"), (5, "x y z"), (5, "p q r"), (6, "p q r"), (7, "s t u")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 3), (6, 3), (7, 7)]
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_heavily_edited_copies_meet_few_of_a_large_group(spark, monkeypatch, size):
+    rng = random.Random(5)
+    words = [f"v{i}" for i in range(5000)]
+    base = rng.choices(words, k=200)
+
+    def edited(text, edits):
+        copy = list(text)
+        for at in rng.sample(range(len(copy)), edits):
+            copy[at] = rng.choice(words)
+        return copy
+
+    light = [edited(base, rng.randint(1, 4 // size + 1)) for _ in range(250)]
+    heavy = [edited(base, {2: 12, 5: 5}[size]) for _ in range(100)]
+    # Some heavily edited copies were copied again, with one more edit.
+    texts = light + heavy + [edited(text, 1) for text in heavy[:20]]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    checked = []
+
+    def confirm(texts, pairs, *args):
+        checked.append(pairs.count())
+        return _confirm(texts, pairs, *args)
+
+    monkeypatch.setattr(near_text, "_confirm", confirm)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=size).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain_groups(rows, size)
+    assert checked[-1] < len(heavy) * len(light) / 4
