@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credence.llm import near_text
-from credence.llm.near_text import _confirm, near_duplicates, super_minhash
+from credence.llm.near_text import _confirm, _split_buckets, near_duplicates, super_minhash
 from credence.llm.words import shingle_sets
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -129,3 +129,24 @@ def test_heavily_edited_copies_meet_few_of_a_large_group(spark, monkeypatch, siz
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=size).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain_groups(rows, size)
     assert checked[-1] < len(heavy) * len(light) / 4
+
+
+def test_open_buckets_are_found_without_a_filter_merged_in_one_task(spark):
+    met = spark.range(5).selectExpr(
+        "IF(id < 3, 1L, 2L) AS bucket", "IF(id < 3, 3L, 2L) AS members", "10 + id % 3 AS class_id", "5L AS n_shingles",
+        "id < 3 AS several").checkpoint()
+    groups = spark.range(10, 12).selectExpr("id AS node", "10L AS component").checkpoint()
+    # Plan as for large tables.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    before = {key: spark.conf.get(key) for key in large}
+    try:
+        for key, value in large.items():
+            spark.conf.set(key, value)
+        split = _split_buckets(met, groups)
+        assert sorted((r.bucket, r.class_id, r.component, r.largest) for r in split.collect()) == [
+            (1, 10, 10, 10), (1, 11, 10, 10), (1, 12, 12, 10)]
+        assert "bloom" not in split._jdf.queryExecution().optimizedPlan().toString().lower()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
